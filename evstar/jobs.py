@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evstar.plans import analytics, staging_reports
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
 from evstar.plans.store import WarehouseStore
@@ -110,3 +111,143 @@ def report_batch(spark: SparkSession, folder: str, load_date: LoadDate = None) -
     return report_plans.run_report_batch(spark, store.table, scratch_path(spark, "reports"))
 
 
+
+# analytics over the fact -----------------------------------------------------
+
+def counts_by_year_and_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per model year and exact fuel type text."""
+    return analytics.counts_by_year_and_type(_fact(spark, folder))
+
+
+def make_share_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Each make's share of the fact rows of a county."""
+    return analytics.make_share_by_county(_fact(spark, folder))
+
+
+def top_models_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    """The three models with most fact rows in each make."""
+    return analytics.top_models_per_make(_fact(spark, folder))
+
+
+def yoy_growth_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per make and model year against the previous model year."""
+    return analytics.yoy_growth_by_make(_fact(spark, folder))
+
+
+def cumulative_by_model_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per model year with the running total."""
+    return analytics.cumulative_by_model_year(_fact(spark, folder))
+
+
+def range_stats_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, extremes, mean and sample deviation of known range per make."""
+    return analytics.range_stats_by_make(_fact(spark, folder))
+
+
+def utility_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows served by each utility, multi-utility texts split."""
+    return analytics.utility_vehicle_counts(_fact(spark, folder))
+
+
+def bev_phev_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Battery-electric against plug-in-hybrid fact rows per county."""
+    return analytics.bev_phev_by_county(_fact(spark, folder))
+
+
+def geography_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows rolled up from city to county to state to a grand total."""
+    return analytics.geography_rollup(_fact(spark, folder))
+
+
+def new_models_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last model year and fact rows of each model, with its id."""
+    staging = _staging(spark, folder)
+    return analytics.new_models_by_year(fact_rows(staging), build_dimensions(staging))
+
+
+def county_top_make(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading make of each county."""
+    return analytics.county_top_make(_fact(spark, folder))
+
+
+def range_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose range is far from the median of their make, model and year."""
+    return analytics.range_outliers(build_warehouse(_staging(spark, folder)).electric_vehicles)
+
+
+def approx_distinct_vins_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact fact rows and a sketch estimate of distinct VIN prefixes per county."""
+    return analytics.approx_distinct_vins_by_county(_fact(spark, folder))
+
+
+def approx_range_quantiles_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of known range per make."""
+    return analytics.approx_range_quantiles_by_make(_fact(spark, folder))
+
+
+# reports over the staging snapshot ------------------------------------------
+
+def msrp_stats_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """List-price statistics per exact make and model, per vehicle."""
+    return staging_reports.msrp_stats_by_model(_staging(spark, folder))
+
+
+def legislative_district_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles and battery-electric vehicles per legislative district."""
+    return staging_reports.legislative_district_counts(_staging(spark, folder))
+
+
+def vehicle_location_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Longitude and latitude of each vehicle's location text."""
+    return staging_reports.vehicle_location_points(_staging(spark, folder))
+
+
+def grid_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles per tenth-of-a-degree grid cell."""
+    points = staging_reports.vehicle_location_points(_staging(spark, folder))
+    return staging_reports.grid_cell_counts(points)
+
+
+def cafv_eligibility_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles per make and clean-fuel eligibility, with the make share."""
+    return staging_reports.cafv_eligibility_by_make(_staging(spark, folder))
+
+
+def vin_prefix_top(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty VIN prefixes on most staging rows."""
+    return staging_reports.vin_prefix_top(_staging(spark, folder))
+
+
+def approx_top_vin_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-hitter VIN prefixes with their row counts."""
+    return staging_reports.approx_top_vin_prefixes(_staging(spark, folder))
+
+
+def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Make names that differ only in case or blanks."""
+    return staging_reports.make_name_variants(_staging(spark, folder))
+
+
+def staging_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows listed more than once, with their copy count."""
+    return staging_reports.staging_duplicate_rows(_staging(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, NULL count and distinct count of every staging column."""
+    return staging_reports.column_profile(_staging(spark, folder))
+
+
+def dropped_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows per lookup key that keeps them from the fact."""
+    return staging_reports.dropped_rows_report(_staging(spark, folder))
+
+
+def vin_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """VIN prefixes with several distinct fact candidates."""
+    return staging_reports.vin_conflicts(_staging(spark, folder))
+
+
+def zip_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """ZIP texts matching several regions."""
+    return staging_reports.zip_fanout_report(_staging(spark, folder))
