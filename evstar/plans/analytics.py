@@ -21,17 +21,19 @@ from evstar.functions import trim_space
 from evstar.operators.joins import broadcast_if_small
 from evstar.plans.warehouse import Dimensions
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def counts_by_year_and_type(fact: DataFrame) -> DataFrame:
     """Fact rows per model year and exact fuel type text."""
-    return fact.groupBy("model_year", "fuel_type").agg(_N.alias("vehicles"))
+    return fact.groupBy("model_year", "fuel_type").agg(_n().alias("vehicles"))
 
 
 def make_share_by_county(fact: DataFrame) -> DataFrame:
     """Each make's share of a county's fact rows; counties by name alone, NULL a group."""
-    per = fact.groupBy("county", "make_name").agg(_N.alias("vehicles"))
+    per = fact.groupBy("county", "make_name").agg(_n().alias("vehicles"))
     county_total = F.sum("vehicles").over(Window.partitionBy("county"))
     return per.select("county", "make_name", "vehicles",
                       (F.col("vehicles") / county_total).alias("share"))
@@ -39,7 +41,7 @@ def make_share_by_county(fact: DataFrame) -> DataFrame:
 
 def top_models_per_make(fact: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` models with most fact rows in each make; ties by model name."""
-    per = fact.groupBy("make_name", "model_name").agg(_N.alias("vehicles"))
+    per = fact.groupBy("make_name", "model_name").agg(_n().alias("vehicles"))
     w = Window.partitionBy("make_name").orderBy(F.col("vehicles").desc(), F.col("model_name").asc())
     return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("make_name", F.col("rank").cast("int"), "model_name", "vehicles"))
@@ -47,7 +49,7 @@ def top_models_per_make(fact: DataFrame, k: int = 3) -> DataFrame:
 
 def yoy_growth_by_make(fact: DataFrame) -> DataFrame:
     """Fact rows per make and model year, against the same make one model year earlier."""
-    per = fact.groupBy("make_name", "model_year").agg(_N.alias("vehicles"))
+    per = fact.groupBy("make_name", "model_year").agg(_n().alias("vehicles"))
     prev = per.select("make_name", (F.col("model_year") + 1).alias("model_year"),
                       F.col("vehicles").alias("prev_vehicles"))
     j = per.join(prev, ["make_name", "model_year"], "left")
@@ -61,7 +63,7 @@ def cumulative_by_model_year(fact: DataFrame) -> DataFrame:
     The running sum is a window over the per-year counts (one row per year),
     so its single ordered partition holds a few dozen rows.
     """
-    per = fact.groupBy("model_year").agg(_N.alias("vehicles"))
+    per = fact.groupBy("model_year").agg(_n().alias("vehicles"))
     w = Window.orderBy(F.col("model_year").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return per.select("model_year", "vehicles", F.sum("vehicles").over(w).cast("long").alias("cumulative"))
@@ -71,7 +73,7 @@ def range_stats_by_make(fact: DataFrame) -> DataFrame:
     """Count, extremes, mean and sample standard deviation of known range per make."""
     known = fact.where(F.col("electric_range").isNotNull())
     return known.groupBy("make_name").agg(
-        _N.alias("vehicles"),
+        _n().alias("vehicles"),
         F.min("electric_range").cast("int").alias("min_range"),
         F.max("electric_range").cast("int").alias("max_range"),
         F.avg("electric_range").alias("mean_range"),
@@ -89,7 +91,7 @@ def utility_vehicle_counts(fact: DataFrame) -> DataFrame:
     """Fact rows naming each utility; a row naming k utilities counts once for each."""
     named = fact.where(F.col("electric_utility").isNotNull()).select(
         F.explode(utility_names()).alias("utility"))
-    return named.groupBy("utility").agg(_N.alias("vehicles"))
+    return named.groupBy("utility").agg(_n().alias("vehicles"))
 
 
 def bev_phev_by_county(fact: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def geography_rollup(fact: DataFrame) -> DataFrame:
     the roll-up runs over those counts, so the fact is not expanded four times.
     ``level`` tells a rolled-up NULL from a NULL in the data.
     """
-    per_city = fact.groupBy("state", "county", "city").agg(_N.alias("n"))
+    per_city = fact.groupBy("state", "county", "city").agg(_n().alias("n"))
     rolled = per_city.rollup("state", "county", "city").agg(
         F.sum("n").cast("long").alias("vehicles"), F.grouping_id().alias("gid"))
     level = (F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2)
@@ -122,7 +124,7 @@ def new_models_by_year(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Per model in the fact: its first and last model year and its fact row count."""
     per = fact.groupBy("make_name", "model_name").agg(
         F.min("model_year").alias("first_year"), F.max("model_year").alias("last_year"),
-        _N.alias("vehicles"))
+        _n().alias("vehicles"))
     makes = broadcast_if_small(dims.makes, dims.rows.get("makes"))
     models = broadcast_if_small(dims.models, dims.rows.get("models"))
     named_models = models.join(makes, "make_id").select("model_id", "make_name", "model_name")
@@ -132,7 +134,7 @@ def new_models_by_year(fact: DataFrame, dims: Dimensions) -> DataFrame:
 
 def county_top_make(fact: DataFrame) -> DataFrame:
     """The make with most fact rows in each county (ties to the smaller name), with counts."""
-    per = fact.groupBy("county", "make_name").agg(_N.alias("vehicles"))
+    per = fact.groupBy("county", "make_name").agg(_n().alias("vehicles"))
     best = per.groupBy("county").agg(
         F.min(F.struct((-F.col("vehicles")).alias("neg"), F.col("make_name").alias("name"))).alias("b"),
         F.sum("vehicles").cast("long").alias("county_vehicles"))
@@ -151,7 +153,7 @@ def range_outliers(fact_with_ids: DataFrame, max_groups_broadcast: int = 2_000_0
     keys = ["make_id", "model_id", "model_year"]
     known = fact_with_ids.where(F.col("electric_range").isNotNull())
     stats = known.groupBy(*keys).agg(F.median("electric_range").alias("group_median"),
-                                     _N.alias("group_size"))
+                                     _n().alias("group_size"))
     stats = broadcast_if_small(stats, stats.count(), max_groups_broadcast)
     j = known.join(stats, keys)
     far = F.abs(F.col("electric_range") - F.col("group_median")) > F.col("group_median") / 2
@@ -166,7 +168,7 @@ def approx_distinct_vins_by_county(fact: DataFrame, lg_config_k: int = 14) -> Da
     1.04 / sqrt(2 ** lg_config_k) (0.8% at the default) for large ones.
     """
     per = fact.groupBy("county").agg(
-        _N.alias("vehicles"), F.hll_sketch_agg(F.col("vin"), lg_config_k).alias("sk"))
+        _n().alias("vehicles"), F.hll_sketch_agg(F.col("vin"), lg_config_k).alias("sk"))
     return per.select("county", "vehicles",
                       F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)).cast("long").alias("est_distinct_vins"))
 
@@ -175,7 +177,7 @@ def approx_range_quantiles_by_make(fact: DataFrame, accuracy: int = 10_000) -> D
     """Median and 90th percentile of known range per make, rank error at most n / accuracy."""
     known = fact.where(F.col("electric_range").isNotNull())
     per = known.groupBy("make_name").agg(
-        _N.alias("vehicles"),
+        _n().alias("vehicles"),
         F.percentile_approx("electric_range", [0.5, 0.9], accuracy).alias("q"))
     return per.select("make_name", "vehicles", F.col("q")[0].cast("int").alias("p50"),
                       F.col("q")[1].cast("int").alias("p90"))

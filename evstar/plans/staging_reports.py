@@ -17,7 +17,9 @@ from evstar.functions import normalize_make, parse_point, zip_text
 from evstar.operators.topk import top_k
 from evstar.plans.warehouse import fact_candidates, regions_members
 
-_N = F.count(F.lit(1))
+def _n():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def vehicles(staging: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def msrp_stats_by_model(staging: DataFrame) -> DataFrame:
     """List-price count, extremes and mean per exact (make, model), over vehicles with a price."""
     priced = staging.where((F.col("basemsrp") > 0) & F.col("make").isNotNull() & F.col("model").isNotNull())
     return vehicles(priced).groupBy("make", "model").agg(
-        _N.alias("vehicles"), F.min("basemsrp").alias("min_msrp"),
+        _n().alias("vehicles"), F.min("basemsrp").alias("min_msrp"),
         F.max("basemsrp").alias("max_msrp"), F.avg("basemsrp").alias("avg_msrp"))
 
 
@@ -37,7 +39,7 @@ def legislative_district_counts(staging: DataFrame) -> DataFrame:
     """Vehicles and battery-electric vehicles per legislative district (NULL a group)."""
     return (vehicles(staging)
             .groupBy(F.col("legislativedistrict").cast("int").alias("district"))
-            .agg(_N.alias("vehicles"), F.count_if(F.col("electricvehicletype") == "BEV").alias("bev")))
+            .agg(_n().alias("vehicles"), F.count_if(F.col("electricvehicletype") == "BEV").alias("bev")))
 
 
 def vehicle_location_points(staging: DataFrame) -> DataFrame:
@@ -51,14 +53,14 @@ def grid_cell_counts(points: DataFrame, cells_per_degree: int = 10) -> DataFrame
     valid = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     cx = F.floor(F.col("lon") * cells_per_degree).cast("int")
     cy = F.floor(F.col("lat") * cells_per_degree).cast("int")
-    per = valid.groupBy(cx.alias("cell_x"), cy.alias("cell_y")).agg(_N.alias("vehicles"))
+    per = valid.groupBy(cx.alias("cell_x"), cy.alias("cell_y")).agg(_n().alias("vehicles"))
     return per.select("cell_x", "cell_y", (F.col("cell_x") / cells_per_degree).alias("min_lon"),
                       (F.col("cell_y") / cells_per_degree).alias("min_lat"), "vehicles")
 
 
 def cafv_eligibility_by_make(staging: DataFrame) -> DataFrame:
     """Vehicles per exact (make, eligibility) and their share of the make's vehicles."""
-    per = vehicles(staging).groupBy("make", "cafv_eligibility").agg(_N.alias("vehicles"))
+    per = vehicles(staging).groupBy("make", "cafv_eligibility").agg(_n().alias("vehicles"))
     make_total = per.groupBy("make").agg(F.sum("vehicles").alias("make_vehicles"))
     return (per.join(make_total, per["make"].eqNullSafe(make_total["make"]))
             .select(per["make"], "cafv_eligibility", "vehicles",
@@ -68,8 +70,8 @@ def cafv_eligibility_by_make(staging: DataFrame) -> DataFrame:
 def vin_prefix_top(staging: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` VIN prefixes on most staging rows, with their share of rows that have a VIN."""
     with_vin = staging.where(F.col("vin").isNotNull())
-    total = with_vin.select(_N).scalar()
-    per = with_vin.groupBy("vin").agg(_N.alias("rows"))
+    total = with_vin.select(_n()).scalar()
+    per = with_vin.groupBy("vin").agg(_n().alias("rows"))
     return top_k(per, "rows", "vin", k).select("vin", "rows", (F.col("rows") / total).alias("share"))
 
 
@@ -82,14 +84,14 @@ def approx_top_vin_prefixes(staging: DataFrame, report_share: float = 0.0075) ->
     the rows is listed and none below 0.5%.
     """
     with_vin = staging.where(F.col("vin").isNotNull())
-    total = with_vin.select(_N).scalar()
-    per = with_vin.groupBy("vin").agg(_N.alias("est_rows"))
+    total = with_vin.select(_n()).scalar()
+    per = with_vin.groupBy("vin").agg(_n().alias("est_rows"))
     return per.where(F.col("est_rows") >= total * report_share)
 
 
 def make_name_variants(staging: DataFrame) -> DataFrame:
     """Normal forms of make names spelled in two or more exact ways, with the spellings."""
-    per = staging.where(F.col("make").isNotNull()).groupBy("make").agg(_N.alias("n"))
+    per = staging.where(F.col("make").isNotNull()).groupBy("make").agg(_n().alias("n"))
     grouped = per.groupBy(normalize_make(F.col("make")).alias("normalized_make")).agg(
         F.array_sort(F.collect_list("make")).alias("variants"), F.sum("n").cast("long").alias("rows"))
     return grouped.where(F.size("variants") >= 2)
@@ -97,7 +99,7 @@ def make_name_variants(staging: DataFrame) -> DataFrame:
 
 def staging_duplicate_rows(staging: DataFrame) -> DataFrame:
     """Groups of staging rows equal in all columns (NULL equal to NULL) with their size."""
-    return (staging.groupBy(*staging.columns).agg(_N.alias("copies"))
+    return (staging.groupBy(*staging.columns).agg(_n().alias("copies"))
             .where(F.col("copies") > 1))
 
 
@@ -108,7 +110,7 @@ def column_profile(staging: DataFrame) -> DataFrame:
     distinct counts as one expanded, partially aggregated shuffle.
     """
     cols = staging.columns
-    aggs = [_N.alias("__rows")]
+    aggs = [_n().alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"__null{i}"))
         aggs.append(F.count_distinct(F.col(c)).alias(f"__dist{i}"))
@@ -129,7 +131,7 @@ def dropped_rows_report(staging: DataFrame) -> DataFrame:
               .when(F.col("zipcode").isNull(), "null_zipcode")
               .when(F.col("electricvehicletype").isNull(), "null_vehicle_type")
               .otherwise("reached"))
-    return staging.groupBy(reason.alias("reason")).agg(_N.alias("rows"))
+    return staging.groupBy(reason.alias("reason")).agg(_n().alias("rows"))
 
 
 def vin_conflicts(staging: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def vin_conflicts(staging: DataFrame) -> DataFrame:
     cands = fact_candidates(staging).where(F.col("vin").isNotNull()).distinct()
     region = F.struct("city", "county", "zipcode", "state")
     per = cands.groupBy("vin").agg(
-        _N.alias("candidates"),
+        _n().alias("candidates"),
         F.count_distinct("model_year").alias("model_years"),
         F.count_distinct(region).alias("regions"),
         F.count_distinct("electric_utility").alias("utilities"))
@@ -153,10 +155,10 @@ def zip_fanout_report(staging: DataFrame) -> DataFrame:
     """ZIP texts matching several region rows, with their counties and staging row count."""
     regions = regions_members(staging).where(F.col("zipcode").isNotNull())
     fan = regions.groupBy("zipcode").agg(
-        _N.alias("regions"), F.array_sort(F.collect_set("county")).alias("counties"))
+        _n().alias("regions"), F.array_sort(F.collect_set("county")).alias("counties"))
     fan = fan.where(F.col("regions") > 1)
     rows = (staging.where(F.col("zipcode").isNotNull())
-            .groupBy(zip_text("zipcode").alias("zipcode")).agg(_N.alias("staging_rows")))
+            .groupBy(zip_text("zipcode").alias("zipcode")).agg(_n().alias("staging_rows")))
     return fan.join(rows, "zipcode").select("zipcode", "regions", "counties", "staging_rows")
 
 
