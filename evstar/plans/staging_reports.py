@@ -9,7 +9,7 @@ Reports that count rows count every staging row, copies included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,12 +59,15 @@ def grid_cell_counts(points: DataFrame, cells_per_degree: int = 10) -> DataFrame
 
 
 def cafv_eligibility_by_make(staging: DataFrame) -> DataFrame:
-    """Vehicles per exact (make, eligibility) and their share of the make's vehicles."""
+    """Vehicles per exact (make, eligibility) and their share of the make's vehicles.
+
+    The make total is a window over the already-aggregated pairs (a few rows
+    per make), so no second pass over the vehicles is needed.
+    """
     per = vehicles(staging).groupBy("make", "cafv_eligibility").agg(_n().alias("vehicles"))
-    make_total = per.groupBy("make").agg(F.sum("vehicles").alias("make_vehicles"))
-    return (per.join(make_total, per["make"].eqNullSafe(make_total["make"]))
-            .select(per["make"], "cafv_eligibility", "vehicles",
-                    (F.col("vehicles") / F.col("make_vehicles")).alias("share")))
+    make_total = F.sum("vehicles").over(Window.partitionBy("make"))
+    return per.select("make", "cafv_eligibility", "vehicles",
+                      (F.col("vehicles") / make_total).alias("share"))
 
 
 def vin_prefix_top(staging: DataFrame, k: int = 20) -> DataFrame:
