@@ -13,14 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evstar.plans import analytics, staging_reports
+from evstar.plans import analytics, extracts, staging_reports, updates
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
 from evstar.plans.store import WarehouseStore
 from evstar.plans.validate import validate_staging as _validate_staging
 from evstar.plans.warehouse import build_dimensions, build_warehouse, fact_rows
 from evstar.session import scratch_path
-from evstar.sources.tables import read_staging
+from evstar.sources.tables import read_extract_lines, read_staging, read_updates
 
 LoadDate = dt.date | str | None
 
@@ -251,3 +251,53 @@ def vin_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def zip_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
     """ZIP texts matching several regions."""
     return staging_reports.zip_fanout_report(_staging(spark, folder))
+
+
+# the change feed --------------------------------------------------------------
+
+def validate_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Change messages that cannot be applied, one reason each."""
+    return updates.validate_updates(read_updates(spark, folder))
+
+
+def upsert_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot after merging the latest applicable change of every vehicle."""
+    return updates.upsert_registrations(_staging(spark, folder), read_updates(spark, folder))
+
+
+def late_updates_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay of change messages per day of effect."""
+    return updates.late_updates_report(read_updates(spark, folder))
+
+
+def update_churn_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """New, changed and removed vehicles per county in the change feed."""
+    return updates.update_churn_by_county(_staging(spark, folder), read_updates(spark, folder))
+
+
+# raw extract lines -------------------------------------------------------------
+
+def parse_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed staging rows of the accepted extract lines, each file by its own header."""
+    return extracts.parse_extract_lines(read_extract_lines(spark, folder))
+
+
+def quarantine_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract lines the parser rejects, with one reason each."""
+    return extracts.quarantine_extract_lines(read_extract_lines(spark, folder))
+
+
+def header_mapping_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each extract file's header maps to staging columns."""
+    return extracts.header_mapping_report(read_extract_lines(spark, folder))
+
+
+def latest_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's row from its most recent extract."""
+    return extracts.latest_extract_rows(read_extract_lines(spark, folder))
+
+
+def extract_vs_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns in which each vehicle's latest extract row differs from the snapshot."""
+    latest = extracts.latest_extract_rows(read_extract_lines(spark, folder))
+    return extracts.extract_vs_snapshot_diff(latest, _staging(spark, folder))
