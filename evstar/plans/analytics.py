@@ -196,11 +196,12 @@ COUNTS_BY_YEAR_AND_TYPE_SQL = _FACT_NAMED + (
     "SELECT model_year, fuel_type, count(*) AS vehicles FROM f GROUP BY ALL")
 MAKE_SHARE_BY_COUNTY_SQL = _FACT_NAMED + (
     "SELECT county, make_name, count(*) AS vehicles, "
-    "count(*) / sum(count(*)) OVER (PARTITION BY county) AS share FROM f GROUP BY ALL")
+    "count(*) / sum(count(*)) OVER (PARTITION BY county) AS share FROM f GROUP BY county, make_name")
 TOP_MODELS_PER_MAKE_SQL = _FACT_NAMED + (
     "SELECT make_name, CAST(rn AS INTEGER) AS rank, model_name, vehicles FROM ("
     "SELECT make_name, model_name, count(*) AS vehicles, row_number() OVER ("
-    "PARTITION BY make_name ORDER BY count(*) DESC, model_name) AS rn FROM f GROUP BY ALL) "
+    "PARTITION BY make_name ORDER BY count(*) DESC, model_name) AS rn FROM f "
+    "GROUP BY make_name, model_name) "
     "WHERE rn <= 3")
 YOY_GROWTH_BY_MAKE_SQL = _FACT_NAMED + (
     ", g AS (SELECT make_name, model_year, count(*) AS vehicles FROM f GROUP BY ALL) "
@@ -209,7 +210,7 @@ YOY_GROWTH_BY_MAKE_SQL = _FACT_NAMED + (
     "ON a.make_name = b.make_name AND b.model_year = a.model_year - 1")
 CUMULATIVE_BY_MODEL_YEAR_SQL = _FACT_NAMED + (
     "SELECT model_year, count(*) AS vehicles, CAST(sum(count(*)) OVER (ORDER BY model_year) AS BIGINT) "
-    "AS cumulative FROM f GROUP BY ALL")
+    "AS cumulative FROM f GROUP BY model_year")
 RANGE_STATS_BY_MAKE_SQL = _FACT_NAMED + (
     "SELECT make_name, count(*) AS vehicles, min(electric_range) AS min_range, "
     "max(electric_range) AS max_range, avg(electric_range) AS mean_range, "

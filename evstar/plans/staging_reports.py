@@ -185,4 +185,4 @@ MSRP_STATS_BY_MODEL_SQL = (
 CAFV_ELIGIBILITY_BY_MAKE_SQL = (
     "SELECT make, cafv_eligibility, count(*) AS vehicles, "
     "count(*) / sum(count(*)) OVER (PARTITION BY make) AS share FROM (SELECT DISTINCT dolvehicleid, "
-    "make, cafv_eligibility FROM stagingev) GROUP BY ALL")
+    "make, cafv_eligibility FROM stagingev) GROUP BY make, cafv_eligibility")

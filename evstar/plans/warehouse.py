@@ -209,8 +209,9 @@ def build_warehouse(staging: DataFrame, load_date: dt.date | str | None = None)
 
 
 # Reference SQL (DuckDB dialect) for the warehouse over a ``stagingev`` view,
-# used by tests to check the Spark plans.  Append a final SELECT.
-WAREHOUSE_SQL = """
+# used by tests to check the Spark plans.  Append a final SELECT.  The load
+# date is CURRENT_DATE, as in the jobs when no date is given.
+_WAREHOUSE_SQL_TEMPLATE = """
 WITH s AS (
   SELECT *, CAST(CAST(zipcode AS BIGINT) AS VARCHAR) AS ziptext FROM stagingev
 ), makes AS (
@@ -233,7 +234,7 @@ WITH s AS (
 ), candidates AS (
   SELECT DISTINCT s.vin, CAST(s.modelyear AS INTEGER) AS model_year,
          CAST(nullif(CAST(round_even(s.electricrange, 0) AS INTEGER), 0) AS INTEGER) AS electric_range,
-         DATE '2025-01-01' AS registration_date, s.electricutility AS electric_utility,
+         {load_date} AS registration_date, s.electricutility AS electric_utility,
          m.make_id, mo.model_id, r.region_id, t.type_id
   FROM s JOIN makes m ON m.make_name = s.make
   JOIN models mo ON mo.model_name = s.model AND mo.make_id = m.make_id
@@ -254,6 +255,15 @@ WITH s AS (
 )
 """
 
+
+
+def warehouse_sql(load_date: dt.date | str | None = None) -> str:
+    """The warehouse CTEs with the given load date (CURRENT_DATE when None)."""
+    stamp = "CURRENT_DATE" if load_date is None else f"DATE '{load_date}'"
+    return _WAREHOUSE_SQL_TEMPLATE.replace("{load_date}", stamp)
+
+
+WAREHOUSE_SQL = warehouse_sql()
 DIM_MAKES_SQL = WAREHOUSE_SQL + "SELECT * FROM makes"
 DIM_MODELS_SQL = WAREHOUSE_SQL + "SELECT * FROM models"
 DIM_REGIONS_SQL = WAREHOUSE_SQL + "SELECT * FROM regions"
