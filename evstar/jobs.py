@@ -13,13 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evstar.plans import analytics, extracts, staging_reports, updates
+from evstar.plans import analytics, extracts, incremental, staging_reports, updates
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
 from evstar.plans.store import WarehouseStore
 from evstar.plans.validate import validate_staging as _validate_staging
 from evstar.plans.warehouse import build_dimensions, build_warehouse, fact_rows
 from evstar.session import scratch_path
+from evstar.streaming import changefeed
 from evstar.sources.tables import read_extract_lines, read_staging, read_updates
 
 LoadDate = dt.date | str | None
@@ -73,6 +74,52 @@ def full_refresh(spark: SparkSession, folder: str, load_date: LoadDate = None) -
     return load_plans.full_refresh(store, _staging(spark, folder), load_date)
 
 
+def _stored_warehouse(spark: SparkSession, folder: str, load_date: LoadDate = None) -> WarehouseStore:
+    """A fresh warehouse folder holding the five tables built from the snapshot."""
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    load_plans.normalize(store, _staging(spark, folder), load_date)
+    return store
+
+
+def _update_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The applicable 'U' messages of the change feed, each once, as staging rows."""
+    return updates.update_batch(read_updates(spark, folder))
+
+
+def check_warehouse_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each primary, unique, foreign and not-null key of the stored warehouse."""
+    store = _stored_warehouse(spark, folder)
+    return incremental.check_warehouse_keys({n: store.table(n) for n in incremental.ALL_TABLES})
+
+
+def insert_if_absent(spark: SparkSession, folder: str, load_date: LoadDate = None) -> DataFrame:
+    """Fact rows appended from the change feed's batch for VIN prefixes not yet stored."""
+    store = _stored_warehouse(spark, folder, load_date)
+    return incremental.append_if_absent(store, _update_batch(spark, folder), load_date)
+
+
+def incremental_warehouse_load(spark: SparkSession, folder: str, load_date: LoadDate = None) -> DataFrame:
+    """Rows per table before and after adding the change feed's batch to the stored warehouse."""
+    store = _stored_warehouse(spark, folder, load_date)
+    return incremental.incremental_load(store, _update_batch(spark, folder), load_date)
+
+
+DEFAULT_SQL = """
+SELECT m.make_name, t.fuel_type, count(*) AS vehicles, round(avg(e.electric_range), 1) AS mean_range
+FROM electric_vehicles e
+JOIN makes m ON m.make_id = e.make_id
+JOIN vehicle_types t ON t.type_id = e.type_id
+GROUP BY m.make_name, t.fuel_type
+"""
+
+
+def sql_query(spark: SparkSession, folder: str, text: str = DEFAULT_SQL) -> DataFrame:
+    """Any SQL text over the warehouse tables, exposed as temporary views under their names."""
+    store = _stored_warehouse(spark, folder)
+    store.register_views()
+    return spark.sql(text)
+
+
 # reports ---------------------------------------------------------------------
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,3 +348,35 @@ def extract_vs_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Columns in which each vehicle's latest extract row differs from the snapshot."""
     latest = extracts.latest_extract_rows(read_extract_lines(spark, folder))
     return extracts.extract_vs_snapshot_diff(latest, _staging(spark, folder))
+
+
+# the change feed as streams ------------------------------------------------------
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def stream_ingest_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the change files as a stream, once and then again from the checkpoint; the table."""
+    out, checkpoint = scratch_path(spark, "updates"), scratch_path(spark, "updates-checkpoint")
+    for _ in range(2):
+        _run(changefeed.ingest_updates(changefeed.read_feed(spark, folder), out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def stream_upsert_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations kept current from the change stream, restarted once from its checkpoint."""
+    table = changefeed.RegistrationsTable(WarehouseStore(spark, scratch_path(spark, "registrations")),
+                                          buckets=max(8, spark.sparkContext.defaultParallelism))
+    table.create(_staging(spark, folder))
+    checkpoint, quarantine = scratch_path(spark, "merge-checkpoint"), scratch_path(spark, "quarantine")
+    for _ in range(2):
+        _run(table.start(changefeed.read_feed(spark, folder), checkpoint, quarantine))
+    return table.current()
+
+
+def stream_update_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Applied changes per day of effect and op from the stream, closed days only."""
+    out, checkpoint = scratch_path(spark, "daily-counts"), scratch_path(spark, "daily-checkpoint")
+    _run(changefeed.count_updates_by_day(changefeed.read_feed(spark, folder), out, checkpoint))
+    return spark.read.parquet(out)

@@ -166,11 +166,11 @@ def full_refresh(store: WarehouseStore, staging: DataFrame,
     change = store.begin()
     reset_schema(change)
     n_staging = change.write(STAGING_TABLE, staging.select(*STAGING_NAMES))
-    staged = spark.read.parquet(change.state[STAGING_TABLE][0])
+    staged = change.read(STAGING_TABLE)
     counts = normalize_into(change, staged, load_date)
 
     def table(name: str) -> DataFrame:
-        return spark.read.parquet(change.state[name][0])
+        return change.read(name)
 
     report_folder = f"{store.root}/runs/{change.run}/reports"
     status = run_report_batch(spark, table, report_folder).collect()

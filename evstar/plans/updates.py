@@ -60,6 +60,11 @@ def valid_messages(updates: DataFrame) -> DataFrame:
     return with_reason(updates).where(F.col("reason").isNull()).drop("reason")
 
 
+def update_batch(updates: DataFrame) -> DataFrame:
+    """The applicable 'U' messages, each once, as staging rows (a batch for the warehouse)."""
+    return valid_messages(updates).where(F.col("op") == "U").select(*STAGING_NAMES)
+
+
 def deciding_messages(valid: DataFrame) -> DataFrame:
     """Per vehicle, the message with the latest changed_at (then received_at, then update_id)."""
     payload = ["op"] + [c for c in STAGING_NAMES if c != "dolvehicleid"]
