@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evstar.plans import analytics, extracts, incremental, staging_reports, updates
+from evstar.plans import analytics, extracts, incremental, learning, staging_reports, updates
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
 from evstar.plans.store import WarehouseStore
@@ -380,3 +380,26 @@ def stream_update_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = scratch_path(spark, "daily-counts"), scratch_path(spark, "daily-checkpoint")
     _run(changefeed.count_updates_by_day(changefeed.read_feed(spark, folder), out, checkpoint))
     return spark.read.parquet(out)
+
+
+# graph and learning jobs ------------------------------------------------------------
+
+def zip_county_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected areas of ZIPs and counties linked by the regions dimension; one row per ZIP."""
+    return learning.zip_county_components(build_dimensions(_staging(spark, folder)).regions)
+
+
+def impute_electric_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted range of every fact vehicle whose range is unknown."""
+    return learning.impute_electric_range(build_warehouse(_staging(spark, folder)).electric_vehicles)
+
+
+def predict_cafv_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted eligibility phrase of every vehicle without one."""
+    return learning.predict_cafv_eligibility(_staging(spark, folder))
+
+
+def location_clusters(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
+    """k geographic clusters of vehicle locations with their centres and sizes."""
+    points = staging_reports.vehicle_location_points(_staging(spark, folder))
+    return learning.location_clusters(points, k)
