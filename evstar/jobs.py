@@ -12,13 +12,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evstar.plans import analytics, extracts, incremental, learning, staging_reports, updates
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
+from evstar.operators.topk import order_by
 from evstar.plans.store import WarehouseStore
 from evstar.plans.validate import validate_staging as _validate_staging
-from evstar.plans.warehouse import build_dimensions, build_warehouse, fact_rows
+from evstar.plans.warehouse import (FACT_COLUMNS, attach_ids, build_dimensions, build_warehouse, fact_candidates,
+                                    fact_rows)
+from evstar.schema import STAGING_NAMES
 from evstar.session import scratch_path
 from evstar.streaming import changefeed
 from evstar.sources.tables import read_extract_lines, read_staging, read_updates
@@ -403,3 +407,51 @@ def location_clusters(spark: SparkSession, folder: str, k: int = 12) -> DataFram
     """k geographic clusters of vehicle locations with their centres and sizes."""
     points = staging_reports.vehicle_location_points(_staging(spark, folder))
     return learning.location_clusters(points, k)
+
+
+# table lifecycle and single operators ------------------------------------------------
+
+def staging_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging table after appending the snapshot twice, read back from the store."""
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    rows = _staging(spark, folder)
+    for _ in range(2):
+        change = store.begin()
+        change.append(load_plans.STAGING_TABLE, rows)
+        change.commit()
+    return store.table(load_plans.STAGING_TABLE).select(*STAGING_NAMES)
+
+
+def truncate_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts after emptying makes in a built warehouse: its dependents empty too."""
+    store = _stored_warehouse(spark, folder)
+    load_plans.truncate_tables(store, ["makes"], cascade=True)
+    return store.row_counts()
+
+
+def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, column count and column names of the staging snapshot."""
+    staging = _staging(spark, folder)
+    return staging.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", F.lit(len(staging.columns)).alias("columns"),
+        F.array(*[F.lit(c) for c in staging.columns]).alias("column_names"))
+
+
+def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` staging rows by vehicle id, then every other column."""
+    staging = _staging(spark, folder)
+    keys = ["dolvehicleid"] + [c for c in staging.columns if c != "dolvehicleid"]
+    return order_by(staging, *keys).limit(n)
+
+
+def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staging row's fact candidates with their four dimension ids, before any dedupe."""
+    staging = _staging(spark, folder)
+    dims = build_dimensions(staging)
+    return attach_ids(fact_candidates(staging, None), dims).select(*FACT_COLUMNS)
+
+
+def fact_dim_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with the attributes of their make, model, region and fuel type."""
+    wh = build_warehouse(_staging(spark, folder))
+    return report_plans.fact_with_names(wh)

@@ -240,3 +240,4 @@ RANGE_OUTLIERS_SQL = (
     "count(*) AS group_size FROM k GROUP BY ALL) "
     "SELECT vehicle_id, vin, electric_range, group_median, group_size FROM k JOIN g "
     "USING (make_id, model_id, model_year) WHERE abs(electric_range - group_median) > group_median / 2")
+FACT_DIM_JOIN_SQL = _FACT_NAMED + "SELECT * FROM f"

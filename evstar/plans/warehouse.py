@@ -269,3 +269,14 @@ DIM_MODELS_SQL = WAREHOUSE_SQL + "SELECT * FROM models"
 DIM_REGIONS_SQL = WAREHOUSE_SQL + "SELECT * FROM regions"
 DIM_VEHICLE_TYPES_SQL = WAREHOUSE_SQL + "SELECT * FROM vehicle_types"
 FACT_VEHICLES_SQL = WAREHOUSE_SQL + "SELECT * FROM electric_vehicles"
+
+RESOLVE_KEYS_SQL = WAREHOUSE_SQL + """
+SELECT s.vin, CAST(s.modelyear AS INTEGER) AS model_year,
+       CAST(nullif(CAST(round_even(s.electricrange, 0) AS INTEGER), 0) AS INTEGER) AS electric_range,
+       CURRENT_DATE AS registration_date, s.electricutility AS electric_utility,
+       m.make_id, mo.model_id, r.region_id, t.type_id
+FROM s JOIN makes m ON m.make_name = s.make
+JOIN models mo ON mo.model_name = s.model AND mo.make_id = m.make_id
+JOIN regions r ON r.zipcode = s.ziptext
+JOIN vehicle_types t ON t.fuel_type = s.electricvehicletype
+"""
