@@ -53,10 +53,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines (line_no > 1) joined to their file's header row."""
+    """Data lines (line_no > 1), their fields split once, joined to their file's header row.
+
+    The fields are split below the join on purpose: a later filter on a
+    value parsed from them refers to both sides of the join, so the
+    optimizer cannot push it under the split and evaluate the split again
+    inside the filter for every column it reads.
+    """
     n_files = headers.count()
     h = broadcast_if_small(headers.drop("landed_at"), n_files, MAX_BROADCAST_FILES)
-    data = lines.where(F.col("line_no") > 1)
+    data = lines.where(F.col("line_no") > 1).withColumn(_FIELDS, split_csv_fields(F.col("__clean")))
     return data.join(h, "file_name")
 
 
@@ -84,7 +90,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines)
     cleaned = clean_line("line")
     text = lines.withColumn("__clean", cleaned).where(F.col("__clean") != "")
-    data = _with_headers(text, headers).withColumn(_FIELDS, split_csv_fields(F.col("__clean")))
+    data = _with_headers(text, headers)
     values = []
     bad = F.lit(False)
     for name, dtype in STAGING_COLUMNS:
