@@ -307,13 +307,33 @@ def zip_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
 # the change feed --------------------------------------------------------------
 
 def validate_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Change messages that cannot be applied, one reason each."""
-    return updates.validate_updates(read_updates(spark, folder))
+    """Change messages that cannot be applied, one reason each, written to a quarantine table."""
+    store = WarehouseStore(spark, scratch_path(spark, "feed"))
+    change = store.begin()
+    change.write("update_quarantine", updates.validate_updates(read_updates(spark, folder)))
+    change.commit()
+    return store.table("update_quarantine")
 
 
 def upsert_registrations(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot after merging the latest applicable change of every vehicle."""
-    return updates.upsert_registrations(_staging(spark, folder), read_updates(spark, folder))
+    """The stored registrations after merging the feed's latest valid change of every vehicle.
+
+    Invalid messages go to a quarantine table.  The merge is applied to the
+    stored table twice, to show that a rerun with the same messages changes
+    nothing.
+    """
+    feed = read_updates(spark, folder)
+    store = WarehouseStore(spark, scratch_path(spark, "feed"))
+    change = store.begin()
+    change.write("registrations", updates.snapshot_vehicles(_staging(spark, folder)))
+    change.write("update_quarantine", updates.validate_updates(feed))
+    change.commit()
+    decisions = updates.deciding_messages(updates.valid_messages(feed))
+    for _ in range(2):
+        change = store.begin()
+        change.write("registrations", updates.merge_decisions(store.table("registrations"), decisions))
+        change.commit()
+    return store.table("registrations")
 
 
 def late_updates_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,3 +123,54 @@ def update_churn_by_county(staging: DataFrame, updates: DataFrame) -> DataFrame:
     return (j.groupBy(county.alias("county"), kind.alias("kind"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.countDistinct("dolvehicleid").alias("vehicles")))
+
+
+# Reference SQL (DuckDB) for the change-feed jobs over ``stagingev`` and
+# ``stagingev_updates`` views.
+def _too_long_sql() -> str:
+    parts = []
+    for name, limit in UPDATE_LENGTH_LIMITS:
+        value = "CAST(CAST(zipcode AS BIGINT) AS VARCHAR)" if name == "zipcode" else name
+        parts.append(f"coalesce(length(rtrim({value})) > {limit}, false)")
+    return " OR ".join(parts)
+
+
+FEED_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM stagingev_updates),
+r AS (
+  SELECT *, CASE WHEN op IS NULL OR op NOT IN ('U', 'D') THEN 'bad_op'
+                 WHEN op = 'U' AND modelyear IS NULL THEN 'null_model_year'
+                 WHEN op = 'U' AND ({_too_long_sql()}) THEN 'too_long' END AS reason
+  FROM m
+),
+v AS (SELECT * EXCLUDE (reason) FROM r WHERE reason IS NULL)
+"""
+
+VALIDATE_UPDATES_SQL = FEED_SQL + (
+    "SELECT update_id, dolvehicleid, op, reason FROM r WHERE reason IS NOT NULL")
+LATE_UPDATES_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stagingev_updates),
+d AS (SELECT CAST(changed_at AS DATE) AS day,
+             (epoch_us(received_at) - epoch_us(changed_at)) / 3600000000.0 AS delay FROM m)
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE delay > 48) AS late_messages,
+       max(delay) AS max_delay_hours, count(*) FILTER (WHERE delay > 48) / count(*) AS p_late
+FROM d GROUP BY day
+"""
+UPSERT_REGISTRATIONS_SQL = FEED_SQL + f"""
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY dolvehicleid
+               ORDER BY changed_at DESC, received_at DESC, update_id DESC) AS rn FROM v)
+, decided AS (SELECT * FROM ranked WHERE rn = 1)
+, snap AS (SELECT DISTINCT * FROM stagingev)
+SELECT {", ".join(REGISTRATION_NAMES)} FROM snap
+WHERE dolvehicleid NOT IN (SELECT dolvehicleid FROM decided)
+UNION ALL
+SELECT {", ".join(REGISTRATION_NAMES)} FROM decided WHERE op = 'U'
+"""
+UPDATE_CHURN_BY_COUNTY_SQL = FEED_SQL + """
+, s AS (SELECT DISTINCT dolvehicleid, county FROM stagingev)
+SELECT CASE WHEN v.op = 'D' THEN s.county ELSE v.county END AS county,
+       CASE WHEN v.op = 'D' THEN 'removed' WHEN s.dolvehicleid IS NOT NULL THEN 'changed' ELSE 'new' END AS kind,
+       count(*) AS messages, count(DISTINCT v.dolvehicleid) AS vehicles
+FROM v LEFT JOIN s ON s.dolvehicleid = v.dolvehicleid
+GROUP BY 1, 2
+"""
