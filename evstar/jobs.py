@@ -349,8 +349,18 @@ def update_churn_by_county(spark: SparkSession, folder: str) -> DataFrame:
 # raw extract lines -------------------------------------------------------------
 
 def parse_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed staging rows of the accepted extract lines, each file by its own header."""
-    return extracts.parse_extract_lines(read_extract_lines(spark, folder))
+    """Typed staging rows of the accepted extract lines, each file by its own header.
+
+    Rejected lines are written to a quarantine table and the accepted rows
+    appended to a staging table in one commit; the appended rows are returned.
+    """
+    lines = read_extract_lines(spark, folder)
+    store = WarehouseStore(spark, scratch_path(spark, "extracts"))
+    change = store.begin()
+    change.write("extract_quarantine", extracts.quarantine_extract_lines(lines))
+    change.append("extract_staging", extracts.parse_extract_lines(lines))
+    change.commit()
+    return store.table("extract_staging")
 
 
 def quarantine_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
