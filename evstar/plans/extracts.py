@@ -23,8 +23,9 @@ from evstar.functions import clean_line, missing_to_null, split_csv_fields
 from evstar.operators.joins import broadcast_if_small
 from evstar.schema import REQUIRED_HEADERS, SOURCE_HEADERS, STAGING_COLUMNS, STAGING_NAMES
 
-# Files whose header table is shipped to every task at or below this count.
-MAX_BROADCAST_FILES = 1_000_000
+# Files whose header table is shipped to every task at or below this count; a header row
+# holds about twenty short strings, so the broadcast stays within tens of megabytes.
+MAX_BROADCAST_FILES = 50_000
 
 _FIELDS = "__fields"
 
