@@ -186,3 +186,47 @@ CAFV_ELIGIBILITY_BY_MAKE_SQL = (
     "SELECT make, cafv_eligibility, count(*) AS vehicles, "
     "count(*) / sum(count(*)) OVER (PARTITION BY make) AS share FROM (SELECT DISTINCT dolvehicleid, "
     "make, cafv_eligibility FROM stagingev) GROUP BY make, cafv_eligibility")
+
+_POINT_SQL = r"^POINT \(([+-]?(?:\d+\.?\d*|\.\d+)) +([+-]?(?:\d+\.?\d*|\.\d+))\)$"
+VEHICLE_LOCATION_POINTS_SQL = f"""
+WITH v AS (SELECT DISTINCT dolvehicleid, regexp_replace(vehiclelocation, '^\\s+|\\s+$', '', 'g') AS t
+           FROM stagingev),
+p AS (SELECT dolvehicleid,
+             CASE WHEN regexp_full_match(t, '{_POINT_SQL}') THEN CAST(regexp_extract(t, '{_POINT_SQL}', 1) AS DOUBLE) END AS x,
+             CASE WHEN regexp_full_match(t, '{_POINT_SQL}') THEN CAST(regexp_extract(t, '{_POINT_SQL}', 2) AS DOUBLE) END AS y
+      FROM v)
+SELECT dolvehicleid,
+       CASE WHEN x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 THEN x END AS lon,
+       CASE WHEN x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 THEN y END AS lat
+FROM p
+"""
+GRID_CELL_COUNTS_SQL = f"""
+WITH pts AS ({VEHICLE_LOCATION_POINTS_SQL})
+SELECT CAST(floor(lon * 10) AS INTEGER) AS cell_x, CAST(floor(lat * 10) AS INTEGER) AS cell_y,
+       CAST(floor(lon * 10) AS INTEGER) / 10 AS min_lon, CAST(floor(lat * 10) AS INTEGER) / 10 AS min_lat,
+       count(*) AS vehicles
+FROM pts WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def column_profile_sql() -> str:
+    """One SELECT per staging column, in table order."""
+    from evstar.schema import STAGING_COLUMNS
+    parts = [f"SELECT '{n}' AS column_name, CAST({i} AS INTEGER) AS position, '{t.simpleString()}' AS data_type, "
+             f"count(*) AS row_count, count(*) - count({n}) AS null_count, count(DISTINCT {n}) AS distinct_count "
+             f"FROM stagingev" for i, (n, t) in enumerate(STAGING_COLUMNS, start=1)]
+    return " UNION ALL ".join(parts)
+
+
+# These follow the warehouse CTEs of ``WAREHOUSE_SQL``.
+ZIP_FANOUT_REPORT_SQL = """
+SELECT r.zipcode, count(*) AS regions,
+       coalesce(list_sort(list(DISTINCT r.county) FILTER (WHERE r.county IS NOT NULL)), []) AS counties,
+       (SELECT count(*) FROM s WHERE s.ziptext = r.zipcode) AS staging_rows
+FROM regions r WHERE r.zipcode IS NOT NULL GROUP BY r.zipcode HAVING count(*) > 1
+"""
+VIN_CONFLICTS_SQL = """
+SELECT vin, count(*) AS candidates, count(DISTINCT model_year) AS model_years,
+       count(DISTINCT region_id) AS regions, count(DISTINCT electric_utility) AS utilities
+FROM candidates WHERE vin IS NOT NULL GROUP BY vin HAVING count(*) > 1
+"""
