@@ -88,3 +88,46 @@ def test_parse_and_quarantine_match_line_parser(spark, table_dir):
     got_q = sorted((r["file_name"], r["line_no"], r["reason"])
                    for r in jobs.quarantine_extract_lines(spark, table_dir).collect())
     assert got_q == sorted(rejected)
+
+
+def _latest(folder: str):
+    import datetime as dt
+    import re
+    parsed, _ = brute_force(folder)
+    landed = {r["file_name"]: r["landed_at"] for r in pq.read_table(f"{folder}/extract_lines.parquet").to_pylist()}
+    names = [n for n, _ in STAGING_COLUMNS]
+    best = {}
+    for row in parsed:
+        values = dict(zip(names, row[2:]))
+        vid = values["dolvehicleid"]
+        if vid is None:
+            continue
+        m = re.search(r"(\d{8})", row[0])
+        day = dt.datetime.strptime(m.group(1), "%Y%m%d").date() if m else None
+        key = (day is not None, day or dt.date.min, landed[row[0]], row[0], row[1])
+        if vid not in best or key > best[vid][0]:
+            best[vid] = (key, day, row, values)
+    return {vid: (day, row, values) for vid, (_, day, row, values) in best.items()}
+
+
+def test_latest_rows_and_diff_match_brute_force(spark, table_dir):
+    latest = _latest(table_dir)
+    got = {r["dolvehicleid"]: r for r in jobs.latest_extract_rows(spark, table_dir).collect()}
+    assert set(got) == set(latest)
+    for vid, (day, row, values) in latest.items():
+        g = got[vid]
+        assert (g["extract_date"], g["file_name"], g["line_no"]) == (day, row[0], row[1])
+        assert all(g[c] == v for c, v in values.items())
+    snapshot = {}
+    for r in pq.read_table(f"{table_dir}/stagingev.parquet").to_pylist():
+        snapshot.setdefault(r["dolvehicleid"], r)
+    compared = [n for n, _ in STAGING_COLUMNS if n != "dolvehicleid"]
+    diff = {r["dolvehicleid"]: (r["status"], r["changed_columns"])
+            for r in jobs.extract_vs_snapshot_diff(spark, table_dir).collect()}
+    for vid, (_, _, values) in latest.items():
+        snap = snapshot.get(vid)
+        if snap is None:
+            assert diff[vid] == ("unknown", None)
+            continue
+        changed = [c for c in compared if values[c] != snap[c]]
+        assert diff[vid] == ("changed" if changed else "same", changed)
