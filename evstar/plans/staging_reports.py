@@ -230,3 +230,9 @@ SELECT vin, count(*) AS candidates, count(DISTINCT model_year) AS model_years,
        count(DISTINCT region_id) AS regions, count(DISTINCT electric_utility) AS utilities
 FROM candidates WHERE vin IS NOT NULL GROUP BY vin HAVING count(*) > 1
 """
+MAKE_NAME_VARIANTS_SQL = """
+WITH m AS (SELECT make, upper(regexp_replace(regexp_replace(make, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS norm
+           FROM stagingev WHERE make IS NOT NULL)
+SELECT norm AS normalized_make, list_sort(list(DISTINCT make)) AS variants, count(*) AS rows
+FROM m GROUP BY norm HAVING count(DISTINCT make) > 1
+"""
