@@ -183,3 +183,25 @@ def full_refresh(store: WarehouseStore, staging: DataFrame,
     change.commit()
     rows = [(STAGING_TABLE, n_staging)] + list(counts.items()) + list(report_counts.items())
     return spark.createDataFrame(rows, "object_name string, row_count bigint")
+
+
+def _counts_sql(names: list[str], label: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{n}' AS {label}, count(*) AS row_count FROM {n}" for n in names)
+
+
+# Reference SQL (DuckDB) for the load jobs: follow the warehouse CTEs.
+NORMALIZE_SQL = _counts_sql([t.name for t in WAREHOUSE_TABLES], "table_name")
+TRUNCATE_CASCADE_SQL = " UNION ALL ".join(
+    f"SELECT '{t.name}' AS table_name, "
+    + ("count(*) * 0" if t.name in ("makes", "models", "electric_vehicles") else "count(*)")
+    + f" AS row_count FROM {t.name}" for t in WAREHOUSE_TABLES)
+
+
+def full_refresh_sql() -> str:
+    """Row counts of staging, the five tables and the five report results, after the warehouse CTEs."""
+    from evstar.plans.reports import REPORT_ROW_COUNTS_SQL
+    rows = [f"SELECT '{STAGING_TABLE}' AS object_name, count(*) AS row_count FROM stagingev",
+            _counts_sql([t.name for t in WAREHOUSE_TABLES], "object_name")]
+    rows += [f"SELECT '{name}' AS object_name, CAST(({sql}) AS BIGINT) AS row_count"
+             for name, sql in REPORT_ROW_COUNTS_SQL.items()]
+    return " UNION ALL ".join(rows)
