@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evstar.llm import extraction, neighbours, packing, quality, sharding, simhash
+from evstar.llm import extraction, neighbours, packing, quality, repeats, sharding, simhash
 from evstar.llm.tokens import tokenizer_file
 
 
@@ -40,6 +40,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    found = repeats.remove_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.extract_pages(read(spark, folder, "pages"))

@@ -159,16 +159,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = FIT_DOCUMENTS)
     return fit(list(rows["text"].array), (rows["quality"].to_numpy() > 0).astype(float))
 
 
-def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """(doc_id, held_out, score, predicted) for every row of ``docs``; only the text is read for a score.
+def score_quality(docs: DataFrame, model: AttentionModel, carried: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, held_out, score and predicted of every row of ``docs``, and the ``carried`` columns.
 
-    Null and empty texts are one empty passage.  Repeated rows stay.
+    Only the text is read for a score.  Null and empty texts are one empty passage.
+    Repeated rows stay.
     """
+    columns = ["doc_id", *carried]
+    kept = docs.select(*columns)
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = model.scores(list(b["text"].array))
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": found})
+            yield b[columns].assign(score=model.scores(list(b["text"].array)))
 
-    scored = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    schema = ", ".join([*(f"`{n}` {t}" for n, t in kept.dtypes), "score double"])
+    scored = docs.select(*dict.fromkeys([*columns, "text"])).mapInPandas(score, schema)
     return scored.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), *carried)
