@@ -37,7 +37,9 @@ from evstar.session import ensure_checkpoint_dir
 LENGTH = 50
 GRAM = 16
 #: Text bytes of a block, about; a longer text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+#: Blocks for each task that merges runs.
+_BLOCKS_A_SHARE = 3
 #: Passages that one suffix stands for, at most.
 _WIDEST = 32
 _AT_ONCE = 1 << 20
@@ -319,7 +321,7 @@ def remove_repeats(docs: DataFrame, carried: tuple[str, ...] = (), as_text: bool
     ensure_checkpoint_dir(spark)
     rows = docs.select("doc_id", "text", *carried)
     packed = rows.mapInArrow(_pack, "block long, packed binary").checkpoint()
-    shares = max(packed.count(), 1)
+    shares = packed.count() // _BLOCKS_A_SHARE + 1
 
     def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
