@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evstar.llm import extraction, neighbours, packing, quality, repeats, sharding, simhash
+from evstar.llm import extraction, neighbours, packing, quality, repeats, segmentation, sharding, simhash
 from evstar.llm.tokens import tokenizer_file
 
 
@@ -23,6 +23,11 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(docs, quality.fit_quality(docs, read(spark, folder, "labels")))
 
 
+def sample_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct sampled SentencePiece segmentations of every document."""
+    return segmentation.sample_segmentations(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal size."""
     placed = sharding.shard_documents(read(spark, folder, "documents"), shards=16)
