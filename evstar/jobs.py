@@ -38,22 +38,22 @@ def _staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_makes(spark: SparkSession, folder: str) -> DataFrame:
     """Makes dimension: one row per distinct non-NULL make text."""
-    return build_dimensions(_staging(spark, folder)).makes
+    return build_dimensions(_staging(spark, folder), ["makes"]).makes
 
 
 def dim_models(spark: SparkSession, folder: str) -> DataFrame:
     """Models dimension: one row per make id and non-NULL model name found together."""
-    return build_dimensions(_staging(spark, folder)).models
+    return build_dimensions(_staging(spark, folder), ["makes", "models"]).models
 
 
 def dim_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Regions dimension: one row per distinct city, county, ZIP text and state."""
-    return build_dimensions(_staging(spark, folder)).regions
+    return build_dimensions(_staging(spark, folder), ["regions"]).regions
 
 
 def dim_vehicle_types(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle types dimension: one row per distinct fuel type, NULL included."""
-    return build_dimensions(_staging(spark, folder)).vehicle_types
+    return build_dimensions(_staging(spark, folder), ["vehicle_types"]).vehicle_types
 
 
 def fact_vehicles(spark: SparkSession, folder: str, load_date: LoadDate = None) -> DataFrame:
@@ -318,24 +318,23 @@ def validate_updates(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """The stored registrations after merging the feed's latest valid change of every vehicle.
 
-    Invalid messages go to a quarantine table.  The merge is applied to the
-    stored table twice, to show that a rerun with the same messages changes
-    nothing.
+    Invalid messages go to a quarantine table.  Merging the same messages
+    again would change nothing.
     """
     feed = read_updates(spark, folder)
     store = WarehouseStore(spark, scratch_path(spark, "feed"))
     change = store.begin()
-    change.write("registrations", updates.snapshot_vehicles(_staging(spark, folder)))
+    change.write("registrations", updates.upsert_registrations(_staging(spark, folder), feed))
     change.write("update_quarantine", updates.validate_updates(feed))
     change.commit()
-    decisions = updates.deciding_messages(updates.valid_messages(feed))
-    for _ in range(2):
-        change = store.begin()
-        change.write("registrations", updates.merge_decisions(store.table("registrations"), decisions))
-        change.commit()
     return store.table("registrations")
 
 
+def registrations_as_of(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
+    """The registrations as they stood at a given time, replayed from the snapshot and the feed."""
+    return updates.registrations_as_of(_staging(spark, folder), read_updates(spark, folder), as_of)
+
+
 def late_updates_report(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival delay of change messages per day of effect."""
     return updates.late_updates_report(read_updates(spark, folder))
@@ -351,16 +350,21 @@ def update_churn_by_county(spark: SparkSession, folder: str) -> DataFrame:
 def parse_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed staging rows of the accepted extract lines, each file by its own header.
 
-    Rejected lines are written to a quarantine table and the accepted rows
-    appended to a staging table in one commit; the appended rows are returned.
+    Lines are parsed once; accepted rows become the staging table and rejected
+    lines a quarantine table in one commit.
     """
-    lines = read_extract_lines(spark, folder)
     store = WarehouseStore(spark, scratch_path(spark, "extracts"))
     change = store.begin()
-    change.write("extract_quarantine", extracts.quarantine_extract_lines(lines))
-    change.append("extract_staging", extracts.parse_extract_lines(lines))
+    change.write_split(extracts.judged_lines(read_extract_lines(spark, folder)), F.col("reason").isNull(),
+                       ("extract_staging", "extract_quarantine"))
     change.commit()
-    return store.table("extract_staging")
+    return store.table("extract_staging").select("file_name", "line_no", *STAGING_NAMES)
+
+
+def extract_load(spark: SparkSession, folder: str, load_date: LoadDate = None) -> DataFrame:
+    """The fact of a warehouse built from delivered extract files: each vehicle's latest accepted row."""
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    return load_plans.extract_load(store, read_extract_lines(spark, folder), load_date)
 
 
 def quarantine_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,21 +395,17 @@ def _run(query) -> None:
 
 
 def stream_ingest_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the change files as a stream, once and then again from the checkpoint; the table."""
+    """Ingest the change files as a stream; the table."""
     out, checkpoint = scratch_path(spark, "updates"), scratch_path(spark, "updates-checkpoint")
-    for _ in range(2):
-        _run(changefeed.ingest_updates(changefeed.read_feed(spark, folder), out, checkpoint))
+    _run(changefeed.ingest_updates(changefeed.read_feed(spark, folder), out, checkpoint))
     return spark.read.parquet(out)
 
 
 def stream_upsert_registrations(spark: SparkSession, folder: str) -> DataFrame:
-    """Registrations kept current from the change stream, restarted once from its checkpoint."""
-    table = changefeed.RegistrationsTable(WarehouseStore(spark, scratch_path(spark, "registrations")),
-                                          buckets=max(8, spark.sparkContext.defaultParallelism))
+    """Registrations kept current from the change stream."""
+    table = changefeed.RegistrationsTable(WarehouseStore(spark, scratch_path(spark, "registrations")))
     table.create(_staging(spark, folder))
-    checkpoint, quarantine = scratch_path(spark, "merge-checkpoint"), scratch_path(spark, "quarantine")
-    for _ in range(2):
-        _run(table.start(changefeed.read_feed(spark, folder), checkpoint, quarantine))
+    _run(table.start(changefeed.read_feed(spark, folder), scratch_path(spark, "merge-checkpoint")))
     return table.current()
 
 
@@ -420,7 +420,7 @@ def stream_update_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_county_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected areas of ZIPs and counties linked by the regions dimension; one row per ZIP."""
-    return learning.zip_county_components(build_dimensions(_staging(spark, folder)).regions)
+    return learning.zip_county_components(build_dimensions(_staging(spark, folder), ["regions"]).regions)
 
 
 def impute_electric_range(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,8 +40,3 @@ def first_per_key(df: DataFrame, key: list[str], order: list[str],
     if keep_null_keys:
         out = out.unionByName(df.where(~has_key))
     return out
-
-
-def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Rows without repeats over ``cols`` (all columns by default); NULLs count as equal."""
-    return (df.select(*cols) if cols else df).distinct()

@@ -10,7 +10,7 @@ is added.  Only one count per partition reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evstar.session import scratch_path
@@ -19,19 +19,13 @@ _PID = "__ev_pid"
 _POS = "__ev_pos"
 
 
-def assign_dense_ids(df: DataFrame, order_by: list[Column], id_col: str, start: int = 1,
-                     label: str = "ids") -> DataFrame:
-    """Number the rows of ``df`` densely from ``start`` in ``order_by`` order.
+def dense_ids_counted(df: DataFrame, order_by: list[Column], id_col: str, start: int = 1,
+                      label: str = "ids") -> tuple[DataFrame, int]:
+    """Number the rows of ``df`` densely from ``start`` in ``order_by`` order; also returns their number.
 
     ``order_by`` must be a total order over the rows (ties would be numbered
     arbitrarily).  The id column comes first, typed bigint.
     """
-    return dense_ids_counted(df, order_by, id_col, start, label)[0]
-
-
-def dense_ids_counted(df: DataFrame, order_by: list[Column], id_col: str, start: int = 1,
-                      label: str = "ids") -> tuple[DataFrame, int]:
-    """``assign_dense_ids`` plus the number of rows numbered."""
     numbered, counts = dense_ids_by_group(df, None, order_by, id_col, start, label)
     return numbered, counts.get(None, 0)
 
@@ -87,9 +81,3 @@ def max_id(df: DataFrame, id_col: str) -> int:
     """The largest id stored, 0 for an empty table."""
     value = df.agg(F.max(id_col)).first()[0]
     return int(value) if value is not None else 0
-
-
-def number_small(df: DataFrame, order_by: list[Column], id_col: str, start: int = 1) -> DataFrame:
-    """Row-number a result already bounded to a handful of rows (a report, a manifest)."""
-    w = Window.orderBy(*order_by)
-    return df.select((F.row_number().over(w) + (start - 1)).cast("long").alias(id_col), *df.columns)

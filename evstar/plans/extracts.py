@@ -29,6 +29,9 @@ MAX_BROADCAST_FILES = 50_000
 
 _FIELDS = "__fields"
 
+WHOLE = r"^\s*[+-]?\d+\s*\z"
+DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+
 
 def _idx(name: str) -> str:
     return f"__idx_{name}"
@@ -64,7 +67,8 @@ def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     n_files = headers.count()
     h = broadcast_if_small(headers.drop("landed_at"), n_files, MAX_BROADCAST_FILES)
     data = lines.where(F.col("line_no") > 1).withColumn(_FIELDS, split_csv_fields(F.col("__clean")))
-    return data.join(h, "file_name")
+    # a file whose first line has not arrived has no header; its lines stay, to be quarantined
+    return data.join(h, "file_name", "left")
 
 
 def _field(name: str) -> Column:
@@ -75,10 +79,11 @@ def _field(name: str) -> Column:
 
 
 def _number(text: Column, dtype: T.DataType) -> Column:
-    """Numeric value of text (NULL when not a number); integer columns take a whole double."""
-    d = text.try_cast("double")
+    """Numeric value of decimal text, NULL for anything else; integer columns also take ``98101.0``."""
+    d = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     if isinstance(dtype, T.LongType):
-        return F.when(d == F.floor(d), d.cast("long"))
+        return F.when(text.rlike(WHOLE), text.try_cast("long")).otherwise(
+            F.when(d == F.floor(d), d.try_cast("long")))
     return d
 
 
@@ -102,7 +107,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
             v = _number(t, dtype)
             bad = bad | (t.isNotNull() & v.isNull())
             values.append(v.alias(name))
-    reason = (F.when(~F.col("accepted"), F.lit("missing_header"))
+    reason = (F.when(~F.coalesce("accepted", F.lit(False)), F.lit("missing_header"))
               .when(F.size(_FIELDS) > F.col("n_columns"), F.lit("too_many_fields"))
               .when(bad, F.lit("bad_number")))
     parsed = data.select("file_name", "line_no", "line", "landed_at", F.lit("data").alias("kind"),
@@ -115,6 +120,11 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return parsed.unionByName(header_rows)
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every data line and every rejected header, its reason NULL when accepted."""
+    return classified_lines(lines).where((F.col("kind") == "data") | F.col("reason").isNotNull())
+
+
 def parse_extract_lines(lines: DataFrame) -> DataFrame:
     """Typed staging rows of every accepted data line, keyed by (file_name, line_no)."""
     c = classified_lines(lines)
@@ -148,17 +158,20 @@ LATEST_COLUMNS = ["dolvehicleid", "extract_date", "file_name", "line_no"] + [
     n for n in STAGING_NAMES if n != "dolvehicleid"]
 
 
-def latest_extract_rows(lines: DataFrame) -> DataFrame:
-    """Per vehicle, its parsed row from the newest extract date (then landed_at, file, line)."""
-    c = classified_lines(lines)
-    rows = (c.where((F.col("kind") == "data") & F.col("reason").isNull() & F.col("dolvehicleid").isNotNull())
-            .withColumn("extract_date", extract_date(F.col("file_name"))))
+def latest_rows(parsed: DataFrame) -> DataFrame:
+    """Per vehicle of the accepted rows, the one from the newest extract date (then landed_at, file, line)."""
+    rows = parsed.where(F.col("dolvehicleid").isNotNull()).withColumn("extract_date", extract_date(F.col("file_name")))
     rest = [n for n in STAGING_NAMES if n != "dolvehicleid"]
     best = rows.groupBy("dolvehicleid").agg(
         F.max(F.struct("extract_date", "landed_at", "file_name", "line_no", *rest)).alias("r"))
     return best.select("dolvehicleid", *[F.col(f"r.{n}").alias(n) for n in LATEST_COLUMNS[1:]])
 
 
+def latest_extract_rows(lines: DataFrame) -> DataFrame:
+    """Per vehicle, its accepted row from the most recent extract."""
+    return latest_rows(judged_lines(lines).where(F.col("reason").isNull()))
+
+
 def extract_vs_snapshot_diff(latest: DataFrame, staging: DataFrame) -> DataFrame:
     """Per vehicle of the latest extract rows: 'unknown', 'same' or 'changed' and the differing columns."""
     compared = [n for n in STAGING_NAMES if n != "dolvehicleid"]

@@ -1,10 +1,10 @@
 """Graph and learning jobs over the warehouse and the snapshot.
 
 * ``zip_county_components``: connected areas of ZIPs and counties, by
-  minimum-label propagation.  Each round is two joins and two ``min``
-  aggregates over the ZIP-county edges; the labels are checkpointed every
-  round (lineage stays one round long) and the loop stops when no label
-  changes, after at most the graph's diameter rounds.
+  minimum-label propagation.  Each round takes the smallest label of a
+  ZIP's counties and then the label of that label, so the rounds grow with
+  the logarithm of the longest chain.  Labels are checkpointed every round
+  and the loop stops when none changes.
 * ``impute_electric_range``: known ranges averaged per (model, model
   year), then per model, per (make, fuel type) and per make; an unknown
   range takes the most specific average that exists.  All levels are
@@ -29,8 +29,6 @@ from evstar.operators.joins import broadcast_if_small
 
 # connected components ------------------------------------------------------------
 
-MAX_ROUNDS = 1000
-
 
 def zip_county_edges(regions: DataFrame) -> DataFrame:
     """One edge per distinct (zipcode, county) of the regions with both present."""
@@ -42,11 +40,12 @@ def zip_county_components(regions: DataFrame) -> DataFrame:
     """Per ZIP: its component (smallest ZIP text in it) and the component's ZIPs and counties."""
     edges = zip_county_edges(regions).checkpoint()
     labels = edges.select("zipcode", F.col("zipcode").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         county_label = (edges.join(labels, "zipcode").groupBy("county")
                         .agg(F.min("label").alias("label")))
-        new = (edges.join(county_label, "county").groupBy("zipcode")
-               .agg(F.min("label").alias("label"))).checkpoint()
+        near = edges.join(county_label, "county").groupBy("zipcode").agg(F.min("label").alias("near"))
+        further = labels.select(F.col("zipcode").alias("near"), "label")
+        new = near.join(further, "near").select("zipcode", "label").checkpoint()
         changed = (new.alias("n").join(labels.alias("o"), "zipcode")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new
@@ -124,9 +123,11 @@ def eligibility_vehicles(staging: DataFrame) -> DataFrame:
 def fit_eligibility(train: DataFrame, seed: int = 7) -> PipelineModel:
     """Decision tree from the features to the eligibility phrase."""
     label = StringIndexer(inputCol="cafv_eligibility", outputCol="label")
-    fuel = StringIndexer(inputCol="fuel_type", outputCol="type_index", handleInvalid="keep")
+    fuel = StringIndexer(inputCol="fuel_type", outputCol="type_index", handleInvalid="keep").fit(train)
     features = VectorAssembler(inputCols=ELIGIBILITY_FEATURES, outputCol="features")
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=8, seed=seed)
+    # a tree needs a bin for every fuel type, and one for those it has not seen
+    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=8, seed=seed,
+                                  maxBins=max(32, len(fuel.labels) + 1))
     model = Pipeline(stages=[label, fuel, features, tree]).fit(train)
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_eligibility",
                             labels=model.stages[0].labels)

@@ -14,11 +14,13 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evstar.operators.topk import order_by
+from evstar.plans.extracts import judged_lines, latest_rows
 from evstar.plans.reports import REPORTS, run_report_batch
 from evstar.plans.store import Change, WarehouseStore
-from evstar.plans.validate import broken_rules, validate_staging
+from evstar.plans.validate import breaks_rules, broken_rules, validate_staging
 from evstar.plans.warehouse import build_warehouse
 from evstar.schema import STAGING_NAMES, STAGING_SCHEMA, TABLE_SPECS, WAREHOUSE_TABLES, dependents
 from evstar.sources.csv import csv_scan
@@ -43,24 +45,6 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
 
 # schema lifecycle -------------------------------------------------------
 
-def create_tables(store: WarehouseStore) -> list[str]:
-    """Create the five typed, empty tables; a table that exists is left alone."""
-    change = store.begin()
-    made = [t.name for t in WAREHOUSE_TABLES if t.name not in change.state]
-    for name in made:
-        change.write(name, _empty(store.spark, name))
-    change.commit()
-    return made
-
-
-def drop_tables(store: WarehouseStore) -> None:
-    """Drop the five warehouse tables (missing ones are fine); staging is spared."""
-    change = store.begin()
-    for spec in reversed(WAREHOUSE_TABLES):
-        change.drop(spec.name)
-    change.commit()
-
-
 def truncate_tables(store: WarehouseStore, names: list[str], cascade: bool = True) -> list[str]:
     """Empty the named tables and every table referencing them; schemas stay.
 
@@ -152,6 +136,23 @@ def load_registrations(store: WarehouseStore, csv_path: str | list[str],
     return LoadResult(store.row_counts(), n, cols, preview)
 
 
+def extract_load(store: WarehouseStore, lines: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
+    """Build the warehouse from raw extract lines; returns the new fact table.
+
+    Staging is each vehicle's latest accepted row.  Rejected lines are
+    quarantined with their reason, and so are latest rows that break a
+    warehouse rule; no older row takes their place.  Everything is
+    published in one commit, so a failure leaves the last warehouse as it was.
+    """
+    change = store.begin()
+    change.write_split(judged_lines(lines), F.col("reason").isNull(), ("extract_lines_parsed", "extract_quarantine"))
+    latest = latest_rows(change.read("extract_lines_parsed")).select(*STAGING_NAMES)
+    change.write_split(latest, ~breaks_rules(), (STAGING_TABLE, "staging_quarantine"))
+    normalize_into(change, change.read(STAGING_TABLE).select(*STAGING_NAMES), load_date)
+    change.commit()
+    return store.table("electric_vehicles")
+
+
 # full refresh ----------------------------------------------------------------
 
 def full_refresh(store: WarehouseStore, staging: DataFrame,
@@ -174,12 +175,12 @@ def full_refresh(store: WarehouseStore, staging: DataFrame,
 
     report_folder = f"{store.root}/runs/{change.run}/reports"
     status = run_report_batch(spark, table, report_folder).collect()
-    report_counts = {}
-    for spec, row in zip(REPORTS, status):
-        if row["status"] != "error":
-            path = f"{report_folder}/{spec.name}"
-            change.state[spec.name] = (path, row["row_count"])
-            report_counts[spec.name] = row["row_count"]
+    failed = [spec.name for spec, row in zip(REPORTS, status) if row["status"] == "error"]
+    if failed:
+        raise LoadError("reports failed: " + ", ".join(failed), failed)
+    report_counts = {spec.name: row["row_count"] for spec, row in zip(REPORTS, status)}
+    for name, rows_written in report_counts.items():
+        change.state[name] = (f"{report_folder}/{name}", rows_written)
     change.commit()
     rows = [(STAGING_TABLE, n_staging)] + list(counts.items()) + list(report_counts.items())
     return spark.createDataFrame(rows, "object_name string, row_count bigint")

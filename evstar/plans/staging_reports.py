@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from evstar.functions import normalize_make, parse_point, zip_text
 from evstar.operators.topk import top_k
-from evstar.plans.warehouse import fact_candidates, regions_members
+from evstar.plans.warehouse import fact_candidates
 
 def _n():
     """Row count of a group."""
@@ -109,22 +109,22 @@ def staging_duplicate_rows(staging: DataFrame) -> DataFrame:
 def column_profile(staging: DataFrame) -> DataFrame:
     """Position, type, row count, NULL count and distinct non-NULL count of every column.
 
-    All counts come from one aggregation over the table; Spark plans the
-    distinct counts as one expanded, partially aggregated shuffle.
+    Every row becomes narrow (column, value) pairs, and equal pairs are
+    counted before they are shuffled; the pairs' counts give all the rest.
     """
     cols = staging.columns
-    aggs = [_n().alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__null{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"__dist{i}"))
-    wide = staging.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                        F.lit(staging.schema[c].dataType.simpleString()).alias("data_type"),
-                        F.col("__rows").alias("row_count"),
-                        F.col(f"__null{i}").cast("long").alias("null_count"),
-                        F.col(f"__dist{i}").cast("long").alias("distinct_count"))
-               for i, c in enumerate(cols)]
-    return wide.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    pairs = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(c).cast("string").alias("value"))
+                      for i, c in enumerate(cols)])
+    counted = (staging.select(F.explode(pairs).alias("p")).groupBy("p.position", "p.value").agg(_n().alias("n")))
+    per = counted.groupBy("position").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    names = F.array(*[F.lit(c) for c in cols])
+    kinds = F.array(*[F.lit(staging.schema[c].dataType.simpleString()) for c in cols])
+    return per.select(F.element_at(names, F.col("position")).alias("column_name"), "position",
+                      F.element_at(kinds, F.col("position")).alias("data_type"),
+                      "row_count", "null_count", "distinct_count")
 
 
 def dropped_rows_report(staging: DataFrame) -> DataFrame:
@@ -156,7 +156,8 @@ def vin_conflicts(staging: DataFrame) -> DataFrame:
 
 def zip_fanout_report(staging: DataFrame) -> DataFrame:
     """ZIP texts matching several region rows, with their counties and staging row count."""
-    regions = regions_members(staging).where(F.col("zipcode").isNotNull())
+    regions = (staging.where(F.col("zipcode").isNotNull())
+               .select("city", "county", zip_text("zipcode").alias("zipcode"), "state").distinct())
     fan = regions.groupBy("zipcode").agg(
         _n().alias("regions"), F.array_sort(F.collect_set("county")).alias("counties"))
     fan = fan.where(F.col("regions") > 1)
@@ -228,7 +229,7 @@ FROM regions r WHERE r.zipcode IS NOT NULL GROUP BY r.zipcode HAVING count(*) >
 VIN_CONFLICTS_SQL = """
 SELECT vin, count(*) AS candidates, count(DISTINCT model_year) AS model_years,
        count(DISTINCT region_id) AS regions, count(DISTINCT electric_utility) AS utilities
-FROM candidates WHERE vin IS NOT NULL GROUP BY vin HAVING count(*) > 1
+FROM (SELECT DISTINCT * FROM placed) WHERE vin IS NOT NULL GROUP BY vin HAVING count(*) > 1
 """
 MAKE_NAME_VARIANTS_SQL = """
 WITH m AS (SELECT make, upper(regexp_replace(regexp_replace(make, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS norm

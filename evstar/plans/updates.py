@@ -12,6 +12,8 @@ many messages never gathers its rows in one place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,11 +97,26 @@ def upsert_registrations(staging: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_decisions(snapshot_vehicles(staging), deciding_messages(valid_messages(updates)))
 
 
+def utc_day(moment: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+
+def registrations_as_of(staging: DataFrame, updates: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The registrations as they stood at ``as_of`` (with a time zone), one row per vehicle.
+
+    Changes count by when they took effect, also those that arrived later.
+    """
+    micros = round(as_of.timestamp() * 1_000_000)
+    known = updates.where(F.unix_micros("changed_at") <= micros)
+    return upsert_registrations(staging, known)
+
+
 def late_updates_report(updates: DataFrame, late_hours: float = 48.0) -> DataFrame:
     """Per UTC day of changed_at: messages, those later than ``late_hours``, worst delay."""
     delay_h = (F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(3_600_000_000.0)
     per = (distinct_messages(updates)
-           .groupBy(F.to_date("changed_at").alias("day"))
+           .groupBy(utc_day("changed_at").alias("day"))
            .agg(F.count(F.lit(1)).alias("messages"),
                 F.count_if(delay_h > late_hours).alias("late_messages"),
                 F.max(delay_h).alias("max_delay_hours")))

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evstar.functions import assignment_int, null_string, stamp_load_date, zero_to_null, zip_text
-from evstar.operators.dedupe import first_per_key
 from evstar.operators.joins import broadcast_if_small
 from evstar.operators.keys import dense_ids_by_group, dense_ids_counted
 
@@ -48,47 +47,24 @@ def _asc(*names: str) -> list[Column]:
 
 # members of each dimension, by natural key ----------------------------------
 
-def makes_members(staging: DataFrame) -> DataFrame:
-    """Distinct non-NULL make texts, compared exactly."""
-    return staging.where(F.col("make").isNotNull()).select(F.col("make").alias("make_name")).distinct()
+def dimension_members(staging: DataFrame, wanted: list[str]) -> DataFrame:
+    """The wanted dimensions' distinct members in one frame, (dim, a, b, c, d), from one scan.
 
-
-def models_members(staging: DataFrame) -> DataFrame:
-    """Distinct (make, model) pairs found together in staging, both non-NULL."""
-    return (staging.where(F.col("make").isNotNull() & F.col("model").isNotNull())
-            .select(F.col("make").alias("make_name"), F.col("model").alias("model_name")).distinct())
-
-
-def regions_members(staging: DataFrame) -> DataFrame:
-    """Distinct (city, county, ZIP text, state); NULLs are values of their own."""
-    return staging.select("city", "county", zip_text("zipcode").alias("zipcode"), "state").distinct()
-
-
-def vehicle_types_members(staging: DataFrame) -> DataFrame:
-    """Distinct fuel types, NULL included."""
-    return staging.select(F.col("electricvehicletype").alias("fuel_type")).distinct()
-
-
-def _tagged_members(staging: DataFrame) -> DataFrame:
-    """All four dimensions' members in one frame: (dim, a, b, c, d), one DISTINCT shuffle."""
-    none = F.lit(None).cast("string")
-    parts = [
-        staging.where(F.col("make").isNotNull()).select(
-            F.lit("makes").alias("dim"), F.col("make").alias("a"), none.alias("b"),
-            none.alias("c"), none.alias("d")),
-        staging.where(F.col("make").isNotNull() & F.col("model").isNotNull()).select(
-            F.lit("models").alias("dim"), F.col("make").alias("a"), F.col("model").alias("b"),
-            none.alias("c"), none.alias("d")),
-        staging.select(F.lit("regions").alias("dim"), F.col("city").alias("a"),
-                       F.col("county").alias("b"), zip_text("zipcode").alias("c"),
-                       F.col("state").alias("d")),
-        staging.select(F.lit("vehicle_types").alias("dim"), F.col("electricvehicletype").alias("a"),
-                       none.alias("b"), none.alias("c"), none.alias("d")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    Makes and models are non-NULL texts, compared exactly; in regions and
+    vehicle types NULL is a value of its own.
+    """
+    make, model = F.col("make"), F.col("model")
+    keys = {"makes": ([make], make.isNotNull()), "models": ([make, model], make.isNotNull() & model.isNotNull()),
+            "regions": ([F.col("city"), F.col("county"), zip_text("zipcode"), F.col("state")], F.lit(True)),
+            "vehicle_types": ([F.col("electricvehicletype")], F.lit(True))}
+    members = []
+    for name in wanted:
+        key, present = keys[name]
+        parts = [*key, *[F.lit(None).cast("string")] * (4 - len(key))]
+        members.append(F.when(present, F.struct(F.lit(name).alias("dim"),
+                                                *[p.alias(c) for p, c in zip(parts, "abcd")])))
+    each = staging.select(F.explode(F.array(*members)).alias("m")).where(F.col("m").isNotNull())
+    return each.select("m.*").distinct()
 
 
 @dataclass
@@ -100,9 +76,12 @@ class Dimensions:
     rows: dict[str, int]
 
 
-def build_dimensions(staging: DataFrame) -> Dimensions:
-    """The four dimensions with dense ids, numbered together in one distributed pass."""
-    numbered, counts = dense_ids_by_group(_tagged_members(staging), "dim", _asc("a", "b", "c", "d"),
+DIMENSIONS = ["makes", "models", "regions", "vehicle_types"]
+
+
+def build_dimensions(staging: DataFrame, wanted: list[str] = DIMENSIONS) -> Dimensions:
+    """The wanted dimensions with dense ids, numbered together; the others stay empty."""
+    numbered, counts = dense_ids_by_group(dimension_members(staging, wanted), "dim", _asc("a", "b", "c", "d"),
                                           "id", label="dimensions")
     dim = F.col("dim")
     makes = numbered.where(dim == "makes").select(F.col("id").alias("make_id"), F.col("a").alias("make_name"))
@@ -117,46 +96,64 @@ def build_dimensions(staging: DataFrame) -> Dimensions:
         F.col("c").alias("zipcode"), F.col("d").alias("state"))
     types = numbered.where(dim == "vehicle_types").select(
         F.col("id").alias("type_id"), F.col("a").alias("fuel_type"), null_string().alias("vehicle_class"))
-    rows = {name: counts.get(name, 0) for name in ("makes", "models", "regions", "vehicle_types")}
+    rows = {name: counts.get(name, 0) for name in DIMENSIONS}
     return Dimensions(makes, models, regions, types, rows)
 
 
 # the fact -------------------------------------------------------------------
 
-def fact_candidates(staging: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
-    """Every staging row resolved against the dimensions, in natural keys.
-
-    A row with a NULL make, model, ZIP or fuel type has no dimension match
-    and drops out; every other row matches its make, model and fuel type,
-    and every region sharing its ZIP text (one candidate per region).  The
-    region lookup is left to adaptive execution: broadcast when the
-    distinct regions turn out small, a skew-split shuffle join otherwise.
-    """
+def _fact_inputs(staging: DataFrame, load_date: dt.date | str | None) -> DataFrame:
+    """Staging rows that match every dimension, in natural keys, before the region lookup."""
     s = staging.where(F.col("make").isNotNull() & F.col("model").isNotNull()
                       & F.col("zipcode").isNotNull() & F.col("electricvehicletype").isNotNull())
-    s = s.select(
+    return s.select(
         "vin",
         F.col("modelyear").cast("int").alias("model_year"),
         zero_to_null(assignment_int("electricrange")).alias("electric_range"),
         stamp_load_date(load_date).alias("registration_date"),
         F.col("electricutility").alias("electric_utility"),
         F.col("make").alias("make_name"), F.col("model").alias("model_name"),
-        zip_text("zipcode").alias("zip"), F.col("electricvehicletype").alias("fuel_type"))
-    regions = regions_members(staging).where(F.col("zipcode").isNotNull()).alias("r")
-    j = s.alias("s").join(regions, F.col("s.zip") == F.col("r.zipcode"))
-    return j.select(*[F.col(f"r.{c}" if c in REGION_KEY else f"s.{c}").alias(c) for c in NATURAL_FACT])
+        zip_text("zipcode").alias("zipcode"), F.col("electricvehicletype").alias("fuel_type"))
 
 
-def dedupe_candidates(candidates: DataFrame) -> DataFrame:
-    """Equal candidates merge; each VIN prefix keeps its first; NULL-VIN candidates all stay."""
-    keyed = first_per_key(candidates, ["vin"], NATURAL_ORDER)
-    unkeyed = candidates.where(F.col("vin").isNull()).distinct()
-    return keyed.unionByName(unkeyed)
+def _regions_by_zip(staging: DataFrame) -> DataFrame:
+    """Per ZIP text its regions in id order; a ZIP has a handful of them."""
+    region = F.struct(*[f(c) for c in REGION_KEY for f in (
+        lambda c: F.col(c).isNull().alias(f"no_{c}"), lambda c: F.col(c).alias(c))])
+    return (staging.where(F.col("zipcode").isNotNull())
+            .select("city", "county", zip_text("zipcode").alias("zipcode"), "state").distinct()
+            .groupBy("zipcode").agg(F.sort_array(F.collect_list(region)).alias("regions")))
+
+
+def fact_candidates(staging: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
+    """Every staging row resolved against the dimensions, in natural keys.
+
+    A row with a NULL make, model, ZIP or fuel type has no dimension match
+    and drops out; every other row matches its make, model and fuel type,
+    and every region sharing its ZIP text (one candidate per region).
+    """
+    j = _fact_inputs(staging, load_date).join(_regions_by_zip(staging), "zipcode")
+    j = j.withColumn("region", F.explode("regions"))
+    return j.select(*[F.col(f"region.{c}") if c in REGION_KEY else F.col(c) for c in NATURAL_FACT])
 
 
 def fact_rows(staging: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
-    """The fact in natural keys, without ids: one lazy plan, enough for counts and aggregates."""
-    return dedupe_candidates(fact_candidates(staging, load_date))
+    """The fact in natural keys, without ids: one lazy plan, enough for counts and aggregates.
+
+    Equal candidates merge, each VIN prefix keeps its first, and candidates
+    without a VIN all stay.  Repeated rows merge before the region lookup, and
+    a row with a VIN meets only its ZIP's first region, since a later one never
+    survives.  One aggregate keeps the first per VIN; rows without one are each
+    a key of their own in it.
+    """
+    j = _fact_inputs(staging, load_date).distinct().join(_regions_by_zip(staging), "zipcode")
+    has_vin = F.col("vin").isNotNull()
+    j = j.withColumn("region", F.explode(F.when(has_vin, F.slice("regions", 1, 1)).otherwise(F.col("regions"))))
+    rows = j.select(*[F.col(f"region.{c}") if c in REGION_KEY else F.col(c) for c in NATURAL_FACT])
+    fields = [f for c in NATURAL_ORDER for f in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c))]
+    first = (rows.groupBy("vin", "registration_date", F.when(~has_vin, F.struct(*NATURAL_ORDER)).alias("own"))
+             .agg(F.min(F.struct(*fields)).alias("first")))
+    return first.select(*[F.col(c) if c in ("vin", "registration_date") else F.col(f"first.{c}") for c in NATURAL_FACT])
 
 
 def attach_ids(rows: DataFrame, dims: Dimensions) -> DataFrame:
@@ -231,27 +228,31 @@ WITH s AS (
   SELECT CAST(row_number() OVER (ORDER BY fuel_type NULLS LAST) AS BIGINT) AS type_id,
          fuel_type, CAST(NULL AS VARCHAR) AS vehicle_class
   FROM (SELECT DISTINCT electricvehicletype AS fuel_type FROM s)
-), candidates AS (
-  SELECT DISTINCT s.vin, CAST(s.modelyear AS INTEGER) AS model_year,
+), placed AS (
+  SELECT s.vin, CAST(s.modelyear AS INTEGER) AS model_year,
          CAST(nullif(CAST(round_even(s.electricrange, 0) AS INTEGER), 0) AS INTEGER) AS electric_range,
-         {load_date} AS registration_date, s.electricutility AS electric_utility,
-         m.make_id, mo.model_id, r.region_id, t.type_id
-  FROM s JOIN makes m ON m.make_name = s.make
-  JOIN models mo ON mo.model_name = s.model AND mo.make_id = m.make_id
-  JOIN regions r ON r.zipcode = s.ziptext
-  JOIN vehicle_types t ON t.fuel_type = s.electricvehicletype
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY vin ORDER BY model_year NULLS LAST,
-           electric_range NULLS LAST, electric_utility NULLS LAST, make_id NULLS LAST,
-           model_id NULLS LAST, region_id NULLS LAST, type_id NULLS LAST) AS pick
-  FROM candidates
+         s.electricutility AS electric_utility, s.make, s.model, s.electricvehicletype AS fuel_type,
+         unnest(places.region_ids) AS region_id
+  FROM s JOIN (SELECT zipcode, list(region_id) AS region_ids FROM regions GROUP BY zipcode) places
+    ON places.zipcode = s.ziptext
+  WHERE s.make IS NOT NULL AND s.model IS NOT NULL AND s.electricvehicletype IS NOT NULL
+), survivors AS (
+  SELECT DISTINCT * FROM placed
+  QUALIFY vin IS NULL OR row_number() OVER (PARTITION BY vin ORDER BY model_year NULLS LAST,
+    electric_range NULLS LAST, electric_utility NULLS LAST, make, model, region_id, fuel_type) = 1
+), identified AS (
+  SELECT p.* EXCLUDE (make, model, fuel_type), {load_date} AS registration_date,
+         (SELECT make_id FROM makes WHERE make_name = p.make) AS make_id,
+         (SELECT min(model_id) FROM models
+          WHERE model_name = p.model AND make_id = (SELECT make_id FROM makes WHERE make_name = p.make)) AS model_id,
+         (SELECT type_id FROM vehicle_types t WHERE t.fuel_type = p.fuel_type) AS type_id
+  FROM {fact_input} p
 ), electric_vehicles AS (
-  SELECT CAST(row_number() OVER (ORDER BY vin NULLS LAST, model_year NULLS LAST,
-           electric_range NULLS LAST, electric_utility NULLS LAST, make_id NULLS LAST,
-           model_id NULLS LAST, region_id NULLS LAST, type_id NULLS LAST) AS BIGINT) AS vehicle_id,
+  SELECT CAST(row_number() OVER (ORDER BY vin NULLS LAST, model_year NULLS LAST, electric_range NULLS LAST,
+           electric_utility NULLS LAST, make_id, model_id, region_id, type_id) AS BIGINT) AS vehicle_id,
          vin, model_year, electric_range, registration_date, electric_utility,
          make_id, model_id, region_id, type_id
-  FROM ranked WHERE pick = 1 OR vin IS NULL
+  FROM identified
 )
 """
 
@@ -260,7 +261,7 @@ WITH s AS (
 def warehouse_sql(load_date: dt.date | str | None = None) -> str:
     """The warehouse CTEs with the given load date (CURRENT_DATE when None)."""
     stamp = "CURRENT_DATE" if load_date is None else f"DATE '{load_date}'"
-    return _WAREHOUSE_SQL_TEMPLATE.replace("{load_date}", stamp)
+    return _WAREHOUSE_SQL_TEMPLATE.replace("{load_date}", stamp).replace("{fact_input}", "survivors")
 
 
 WAREHOUSE_SQL = warehouse_sql()
@@ -270,13 +271,6 @@ DIM_REGIONS_SQL = WAREHOUSE_SQL + "SELECT * FROM regions"
 DIM_VEHICLE_TYPES_SQL = WAREHOUSE_SQL + "SELECT * FROM vehicle_types"
 FACT_VEHICLES_SQL = WAREHOUSE_SQL + "SELECT * FROM electric_vehicles"
 
-RESOLVE_KEYS_SQL = WAREHOUSE_SQL + """
-SELECT s.vin, CAST(s.modelyear AS INTEGER) AS model_year,
-       CAST(nullif(CAST(round_even(s.electricrange, 0) AS INTEGER), 0) AS INTEGER) AS electric_range,
-       CURRENT_DATE AS registration_date, s.electricutility AS electric_utility,
-       m.make_id, mo.model_id, r.region_id, t.type_id
-FROM s JOIN makes m ON m.make_name = s.make
-JOIN models mo ON mo.model_name = s.model AND mo.make_id = m.make_id
-JOIN regions r ON r.zipcode = s.ziptext
-JOIN vehicle_types t ON t.fuel_type = s.electricvehicletype
-"""
+#: Every candidate with its ids, repeats included.
+RESOLVE_KEYS_SQL = (_WAREHOUSE_SQL_TEMPLATE.replace("{load_date}", "CURRENT_DATE").replace("{fact_input}", "placed")
+                    + "SELECT * EXCLUDE (vehicle_id) FROM electric_vehicles")

@@ -16,7 +16,7 @@ from evstar.functions import missing_to_null
 from evstar.schema import SOURCE_HEADERS, STAGING_COLUMNS, STAGING_NAMES
 
 _READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                 "nullValue": "\u0000", "emptyValue": "",
+                 "nullValue": "\u0000", "emptyValue": "", "enforceSchema": "false",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -65,11 +65,6 @@ def csv_scan(spark: SparkSession, path: str | list[str], source_headers: bool =
     return type_staging(df)
 
 
-def infer_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Schema inference, as the source reader does; an extra pass over the data."""
-    return (spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path))
-
-
 def write_staging_csv(df: DataFrame, path: str, source_headers: bool = False) -> None:
     """Write staging rows as CSV with a header; NULL is an empty field, text quoted as needed."""
     out = df.select(*STAGING_NAMES)

@@ -7,16 +7,14 @@ restarts where it left off.
 * ``ingest_updates`` drops redelivered messages with ``dropDuplicates`` on
   ``update_id`` (the ids seen live in the state store) and writes to a
   Parquet file sink, whose commit log makes each micro-batch land once.
-* ``RegistrationsTable`` merges every micro-batch into the current
-  registrations with ``foreachBatch``.  Each vehicle row carries the
-  version (changed_at, received_at, update_id) of the change that made it;
-  a merge keeps, per vehicle, the row with the highest version, so an old
-  change arriving late never overwrites a newer one, and a removal stays
-  as a hidden tombstone so that a late older change cannot bring the
-  vehicle back.  Keeping the maximum is idempotent, so a micro-batch
-  replayed after a failure changes nothing.  The table is split into hash
-  buckets of ``dolvehicleid`` and a micro-batch rewrites only the buckets it
-  touches, each commit published atomically through a ``WarehouseStore``.
+* ``RegistrationsTable`` appends every micro-batch's newest change per
+  vehicle as one change set.  The registrations are, per vehicle, the row
+  with the highest version (changed_at, received_at, update_id) among the
+  snapshot and the change sets, so an old change arriving late never
+  overwrites a newer one, and a removal stays as a hidden row that a late
+  older change cannot undo.  Keeping the maximum is idempotent: a
+  micro-batch replayed after a failure changes nothing.  From time to time
+  the change sets are folded into the stored rows.
 * ``daily_counts`` counts valid messages per UTC day of effect and
   operation with a 48-hour event-time watermark; the file sink in append
   mode writes each day once its window has closed.
@@ -69,9 +67,9 @@ def daily_counts(feed: DataFrame, late_hours: int = 48) -> DataFrame:
     never behind a watermark that trails the latest change by the same
     span; redeliveries are identical rows and drop within the watermark.
     """
-    delay_s = F.unix_seconds("received_at") - F.unix_seconds("changed_at")
+    delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     valid = (feed.where(rejection_reason().isNull())
-             .where(delay_s <= late_hours * 3600)
+             .where(delay <= late_hours * 3_600_000_000)
              .withWatermark("changed_at", f"{late_hours} hours")
              .dropDuplicatesWithinWatermark(["update_id"]))
     counts = valid.groupBy(F.window("changed_at", "1 day"), "op").agg(F.count(F.lit(1)).alias("updates"))
@@ -88,84 +86,61 @@ def count_updates_by_day(feed: DataFrame, out_path: str, checkpoint: str, late_h
 # live registrations -------------------------------------------------------------
 
 class RegistrationsTable:
-    """Current registrations kept in hash buckets of dolvehicleid, merged micro-batch by micro-batch."""
+    """Current registrations: a snapshot and the change sets appended since."""
 
-    def __init__(self, store: WarehouseStore, buckets: int = 64):
-        self.store = store
-        self.spark = store.spark
-        self.buckets = buckets
+    TABLE, QUARANTINE = "registrations", "update_quarantine"
 
-    def _bucket_name(self, b: int) -> str:
-        return f"registrations_b{b:05d}"
+    def __init__(self, store: WarehouseStore, fold_after: int = 50):
+        self.store = store
+        self.fold_after = fold_after
 
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("dolvehicleid"), F.lit(self.buckets)).cast("int"))
+    def create(self, staging: DataFrame) -> None:
+        """Start from the snapshot: one row per vehicle, version NULL (older than any change)."""
+        kinds = {f.name: f.dataType for f in UPDATES_SCHEMA}
+        change = self.store.begin()
+        change.write(self.TABLE, snapshot_vehicles(staging).select(
+            *REGISTRATION_NAMES, *[F.lit(None).cast(kinds[c]).alias(c) for c in VERSION],
+            F.lit(False).alias("deleted")))
+        change.commit()
 
-    def _publish(self, rows: DataFrame, buckets: list[int], label: str) -> None:
-        """Write ``rows`` split by bucket and point the listed buckets at the new data."""
+    def _newest(self) -> DataFrame:
+        """Per vehicle the stored row with the highest version, removed vehicles included."""
+        payload = [c for c in REGISTRATION_NAMES if c != "dolvehicleid"] + ["deleted"]
+        best = self.store.table(self.TABLE).groupBy("dolvehicleid").agg(F.max(F.struct(*VERSION, *payload)).alias("m"))
+        return best.select("dolvehicleid", *[F.col(f"m.{c}").alias(c) for c in payload[:-1] + VERSION + ["deleted"]])
+
+    def merge_batch(self, batch: DataFrame) -> None:
+        """Append the newest valid change of each vehicle; quarantine each invalid message once."""
+        messages = batch.withColumn("reason", rejection_reason())
+        valid = messages.where(F.col("reason").isNull())
+        invalid = (messages.where(F.col("reason").isNotNull()).dropDuplicates(["update_id"])
+                   .select("update_id", "dolvehicleid", "op", "reason"))
+        if self.store.has(self.QUARANTINE):
+            invalid = invalid.join(self.store.table(self.QUARANTINE), "update_id", "left_anti")
         change = self.store.begin()
-        path = f"{self.store.root}/runs/{change.run}/{label}"
-        rows.repartition("bucket").write.partitionBy("bucket").parquet(path)
-        # a bucket left without rows still gets an empty folder, so no manifest entry dangles
-        self._fill_missing(path, buckets)
-        for b in buckets:
-            change.state[self._bucket_name(b)] = (f"{path}/bucket={b}", -1)
+        change.append(self.QUARANTINE, invalid)
+        change.append(self.TABLE, deciding_messages(valid).select(
+            *REGISTRATION_NAMES, *VERSION, (F.col("op") == "D").alias("deleted")))
         change.commit()
+        if self.store.parts(self.TABLE) > self.fold_after:
+            self.fold()
 
-    def _fill_missing(self, path: str, buckets: list[int]) -> None:
-        present = {r["bucket"] for r in self.spark.read.parquet(path).select("bucket").distinct().collect()}
-        empty = [b for b in buckets if b not in present]
-        if empty:
-            schema = self.spark.read.parquet(path).drop("bucket").schema
-            for b in empty:
-                self.spark.createDataFrame([], schema).write.parquet(f"{path}/bucket={b}")
+    def fold(self) -> None:
+        """Store one row per vehicle in place of the snapshot and its change sets."""
+        change = self.store.begin()
+        change.write(self.TABLE, self._newest())
+        change.commit()
 
-    def create(self, staging: DataFrame) -> None:
-        """Start from the snapshot: one row per vehicle, version NULL (older than any change)."""
-        rows = snapshot_vehicles(staging).select(
-            *REGISTRATION_NAMES, *[F.lit(None).cast(t).alias(c) for c, t in
-                                   [("changed_at", "timestamp"), ("received_at", "timestamp"),
-                                    ("update_id", "bigint")]],
-            F.lit(False).alias("deleted"))
-        self._publish(self._with_bucket(rows), list(range(self.buckets)), "snapshot")
-
-    def _stored(self, buckets: list[int]) -> DataFrame:
-        m = self.store.manifest()
-        paths = [m[self._bucket_name(b)][0] for b in buckets]
-        stored = self.spark.read.parquet(*paths)
-        return self._with_bucket(stored)
-
-    def merge_batch(self, batch: DataFrame, batch_id: int, quarantine_path: str) -> None:
-        """Quarantine invalid messages and merge the newest change of each vehicle."""
-        msgs = batch.dropDuplicates(["update_id"]).withColumn("reason", rejection_reason()).persist()
-        try:
-            (msgs.where(F.col("reason").isNotNull()).select("update_id", "dolvehicleid", "op", "reason")
-             .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
-            decisions = deciding_messages(msgs.where(F.col("reason").isNull()).drop("reason"))
-            changes = self._with_bucket(decisions.select(
-                *REGISTRATION_NAMES, *VERSION, (F.col("op") == "D").alias("deleted")))
-            touched = sorted(r["bucket"] for r in changes.select("bucket").distinct().collect())
-            if not touched:
-                return
-            both = self._stored(touched).unionByName(changes)
-            payload = [c for c in REGISTRATION_NAMES if c != "dolvehicleid"] + ["deleted"]
-            best = both.groupBy("dolvehicleid", "bucket").agg(
-                F.max(F.struct(*VERSION, *payload)).alias("m"))
-            merged = best.select("dolvehicleid", *[F.col(f"m.{c}").alias(c) for c in payload + VERSION],
-                                 "bucket")
-            self._publish(merged.select(*REGISTRATION_NAMES, *VERSION, "deleted", "bucket"), touched,
-                          f"batch-{batch_id}")
-        finally:
-            msgs.unpersist()
-
-    def start(self, feed: DataFrame, checkpoint: str, quarantine_path: str,
-              available_now: bool = True) -> StreamingQuery:
+    def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = (feed.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, bid: self.merge_batch(df, bid, quarantine_path)))
+             .foreachBatch(lambda batch, _: self.merge_batch(batch)))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
         return w.start()
 
     def current(self) -> DataFrame:
         """The registrations now: one row per vehicle that is not removed."""
-        rows = self._stored(list(range(self.buckets)))
-        return rows.where(~F.col("deleted")).select(*REGISTRATION_NAMES)
+        return self._newest().where(~F.col("deleted")).select(*REGISTRATION_NAMES)
+
+    def quarantined(self) -> DataFrame:
+        """The invalid messages so far, one row per update_id."""
+        return self.store.table(self.QUARANTINE)

@@ -103,22 +103,23 @@ def test_stream_merge_matches_batch_in_any_batching(spark, tmp_path):
     staging, feed = _frames(spark)
     # the feed lands as three files, read one file per micro-batch, out of arrival order
     land = tmp_path / "feed"
-    order = [MESSAGES[4:6], MESSAGES[0:2], MESSAGES[2:4] + MESSAGES[6:]]
+    invalid = [m for m in MESSAGES if m["update_id"] in (15, 16)]
+    order = [MESSAGES[4:6] + invalid, MESSAGES[0:2], MESSAGES[2:4] + MESSAGES[6:]]  # invalid ones come twice
     for i, part in enumerate(order):
         df = spark.createDataFrame([{f.name: m[f.name] for f in UPDATES_SCHEMA.fields} for m in part],
                                    UPDATES_SCHEMA)
         df.coalesce(1).write.parquet(str(land / f"part{i}"))
         for f in (land / f"part{i}").glob("*.parquet"):
             f.rename(land / f"stagingev_updates_{i}.parquet")
-    table = changefeed.RegistrationsTable(WarehouseStore(spark, scratch_path(spark, "reg")), buckets=4)
+    table = changefeed.RegistrationsTable(WarehouseStore(spark, scratch_path(spark, "reg")), fold_after=2)
     table.create(staging)
-    checkpoint, quarantine = str(tmp_path / "ck"), str(tmp_path / "q")
+    checkpoint = str(tmp_path / "ck")
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
         table.start(changefeed.read_feed(spark, str(land), max_files_per_trigger=1),
-                    checkpoint, quarantine).awaitTermination()
+                    checkpoint).awaitTermination()
     got = sorted(tuple(r) for r in table.current().collect())
     assert got == _brute_force(SNAPSHOT, MESSAGES)
-    assert spark.read.parquet(quarantine).count() == 2
+    assert sorted(r["update_id"] for r in table.quarantined().collect()) == [15, 16]
 
 
 def test_streams_match_batch_on_tables(spark, table_dir):
@@ -132,9 +133,27 @@ def test_streams_match_batch_on_tables(spark, table_dir):
 def test_daily_counts_are_closed_days_of_valid_timely_messages(spark, table_dir):
     got = {(r["window_start"], r["op"]): r["updates"] for r in jobs.stream_update_counts_by_day(spark, table_dir).collect()}
     feed = updates.valid_messages(spark.read.parquet(f"{table_dir}/stagingev_updates.parquet"))
-    timely = feed.where(F.unix_seconds("received_at") - F.unix_seconds("changed_at") <= 48 * 3600)
+    timely = feed.where("received_at <= changed_at + INTERVAL 48 HOURS")
     expected = {(r["d"], r["op"]): r["n"] for r in timely.groupBy(
         F.date_trunc("day", "changed_at").alias("d"), "op").count().withColumnRenamed("count", "n").collect()}
-    assert got
-    for key, n in got.items():
-        assert expected[key] == n
+    # a day is closed once the latest timely change is 48 hours past its end
+    latest = timely.agg(F.max("changed_at")).first()[0]
+    closed = {k: n for k, n in expected.items() if k[0] + dt.timedelta(days=3) <= latest}
+    assert closed and got == closed
+
+
+def test_days_are_utc_in_any_session_zone(spark, table_dir):
+    expected = rows_of(jobs.late_updates_report(spark, table_dir))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert rows_of(jobs.late_updates_report(spark, table_dir)) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_registrations_as_of_meets_snapshot_and_full_feed(spark, table_dir):
+    early, late = (dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (2020, 2030))
+    snapshot = updates.snapshot_vehicles(jobs._staging(spark, table_dir))
+    assert rows_of(jobs.registrations_as_of(spark, table_dir, early)) == rows_of(snapshot)
+    assert rows_of(jobs.registrations_as_of(spark, table_dir, late)) == \
+        rows_of(jobs.upsert_registrations(spark, table_dir))
