@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evstar.llm import extraction, neighbours, packing, quality, repeats, segmentation, sharding, simhash
+from evstar.llm import extraction, minhash, neighbours, packing, quality, repeats, segmentation, sharding, simhash
 from evstar.llm.tokens import tokenizer_file
 
 
@@ -40,6 +40,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, folder, "documents"), shingle_words=3, radius=2)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprint of every document and the class of documents with nearly the same shingles."""
+    return minhash.near_duplicates(read(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

@@ -170,6 +170,30 @@ def test_minhash_estimates_jaccard():
     assert (blank[0] == blank[1]).all() and (blank[0] != blank[2]).any()
 
 
+def test_minhash_classes_match_all_pairs(spark, docs, rows, empty):
+    draw = random.Random(8)
+    # chains of texts, each near the next one only, and texts that share half of their words
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    made, text, common = [], [word() for _ in range(200)], [word() for _ in range(100)]
+    for _ in range(25):
+        text = text[8:] + [word() for _ in range(8)]
+        made += [" ".join(text), " ".join(common + [word() for _ in range(60)])]
+    extra = [(1000 + i, t, None, 1) for i, t in enumerate(made)]
+    sets = {i: frozenset(minhash.shingle_hashes(minhash.word_hashes(t)).tolist()) for i, t, *_ in [*rows, *extra]}
+    root = {i: i for i in sets}
+
+    def top(i: int) -> int:
+        return i if root[i] == i else top(root[i])
+
+    for a, b in itertools.combinations(sorted(sets), 2):
+        if sets[a] == sets[b] or len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((top(a), top(b)))
+            root[high] = low
+    found = minhash.near_duplicates(docs.unionByName(spark.createDataFrame(extra, DOCS))).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: top(i) for i in sets}
+    assert minhash.near_duplicates(empty).count() == 0
+
+
 def test_quality_separates_held_out_texts():
     draw = random.Random(3)
     texts = [" ".join("".join(draw.choices("etaoin", k=5)) + ("" if i % 2 else "###") for _ in range(40))
