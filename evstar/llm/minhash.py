@@ -9,7 +9,7 @@ Near duplicates agree in some band of their signatures.  Texts that share a band
 form a bucket, and a few of its texts, the pivots, are compared with all others
 by the Jaccard similarity of their whole shingle sets.  What is linked by now
 needs no more comparing, so a bucket of near copies is done after one round; one
-of different texts gets twice as many new pivots each round, until every pair of
+of different texts gets eight times as many new pivots each round, until every pair of
 texts that no links connect has been compared.
 """
 
@@ -130,29 +130,34 @@ def compare(rows: DataFrame, others: list[str], keep: list[str]) -> DataFrame:
 
 
 def _described(docs: DataFrame) -> DataFrame:
-    """Each row's fingerprint, bands and shingle set; ``content`` is a digest of the set."""
+    """Each row's bands, which together are its signature, and shingle set; ``content`` is a digest of the set."""
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             sets = [np.unique(shingle_hashes(word_hashes(t))).astype(np.uint32) for t in b["text"].array]
-            made = signatures([s.astype(np.uint64) for s in sets])
+            made = signatures([s.astype(np.uint64) for s in sets]).astype(">u2")
             yield pd.DataFrame({
-                "doc_id": b["doc_id"], "fingerprint": [fingerprint(s) for s in made],
-                "content": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                "bands": list(made.view(np.int64).reshape(len(made), SLOTS // BAND)),
-                "shingles": [s.view(np.int32) for s in sets]})
+                "doc_id": b["doc_id"], "content": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                "bands": list(made.view(">i8").astype(np.int64)), "shingles": [s.view(np.int32) for s in sets]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        described, "doc_id long, fingerprint string, content binary, bands array<long>, shingles array<int>")
+        described, "doc_id long, content binary, bands array<long>, shingles array<int>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
-    """The pairs (content, pivot) whose shingle sets have at least the given Jaccard similarity."""
-    both = (pairs.join(sets, "content")
-            .join(sets.select(F.col("content").alias("pivot"), F.col("shingles").alias("others")), "pivot"))
+    """The pairs (node, pivot) whose shingle sets have at least the given Jaccard similarity."""
+    both = (pairs.join(sets, "node")
+            .join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("others")), "pivot"))
     common = F.size(F.array_intersect("shingles", "others"))
     return both.where(common >= similar * (F.size("shingles") + F.size("others") - common))
 
 
+def _undecided(members: DataFrame, root: str = "root") -> DataFrame:
+    """The rows (node, bucket, root) of buckets that hold several roots."""
+    mixed = (members.groupBy("bucket").agg(F.min(root).alias("low"), F.max(root).alias("high"))
+             .where("low < high").select("bucket"))
+    return members.join(mixed, "bucket", "left_semi").select("node", "bucket", F.col(root).alias("root"))
+
+
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """(doc_id, fingerprint, class_id) per row of ``docs``.
 
@@ -163,40 +168,37 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "minhash")
-    _described(docs).write.parquet(path)
+    _described(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
 
-    bands = (rows.select("content", "bands").dropDuplicates(["content"])
-             .select("content", F.posexplode("bands").alias("band", "key")))
-    shared = (bands.groupBy("band", "key").agg(F.min("content").alias("low"), F.max("content").alias("high"))
-              .where("low < high").select("band", "key"))
-    members = bands.join(shared, ["band", "key"], "left_semi").withColumn("root", F.col("content")).checkpoint()
-    roots = members.select("content", "root").distinct().checkpoint()
-    sets = (rows.select("content", "shingles").dropDuplicates(["content"])
-            .join(roots.select("content"), "content", "left_semi").checkpoint())
+    # one row stands for all with the same shingles
+    texts = rows.groupBy("content").agg(F.min("row").alias("node"), F.min("doc_id").alias("least")).checkpoint()
+    keys = F.transform("bands", lambda band, place: F.xxhash64(place, band))
+    buckets = (rows.withColumnRenamed("row", "node").join(texts, "node", "left_semi")
+               .select("node", F.explode(keys).alias("bucket")))
+    members = _undecided(buckets, root="node").checkpoint()
+    roots = members.select("node", "root").distinct().checkpoint()
+    sets = (rows.select(F.col("row").alias("node"), "shingles").join(roots, "node", "left_semi")).checkpoint()
 
     pivots_each = 1
     while not members.isEmpty():
-        pivots = (members.groupBy("band", "key", F.pmod(F.xxhash64("content"), F.lit(pivots_each)).alias("part"))
-                  .agg(F.min_by(F.struct("content", "root"), "content").alias("p"))
-                  .select("band", "key", F.col("p.content").alias("pivot"), F.col("p.root").alias("pivot_root")))
-        pairs = (members.join(pivots, ["band", "key"]).where("root != pivot_root")
-                 .select("content", "root", "pivot", "pivot_root").distinct())
-        links = _similar(pairs, sets, similar).select(F.col("root").alias("a"), F.col("pivot_root").alias("b"))
-        moved = smallest_reachable(links).select(F.col("node").alias("root"), F.col("root").alias("to"))
-        roots = (roots.join(moved, "root", "left")
-                 .select("content", F.coalesce("to", "root").alias("root")).checkpoint())
-        left = (members.drop("root")
-                .join(pivots.select("band", "key", F.col("pivot").alias("content")), ["band", "key", "content"],
-                      "left_anti").join(roots, "content"))
-        mixed = (left.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                 .where("low < high").select("band", "key"))
-        members = left.join(mixed, ["band", "key"], "left_semi").select("content", "band", "key", "root").checkpoint()
-        pivots_each *= 2
-
-    placed = (rows.groupBy("content").agg(F.min("doc_id").alias("least")).join(roots, "content", "left")
-              .withColumn("root", F.coalesce("root", "content")))
+        pivots = (members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("part"))
+                  .agg(F.min("node").alias("pivot"), F.min_by("root", "node").alias("pivot_root")).drop("part"))
+        pairs = (members.join(pivots, "bucket").where("root != pivot_root")
+                 .select("node", "root", "pivot", "pivot_root").distinct())
+        links = _similar(pairs, sets, similar).select(
+            F.col("root").alias("a"), F.col("pivot_root").alias("b")).distinct().checkpoint()
+        left = members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
+        if not links.isEmpty():
+            moved = smallest_reachable(links).select(F.col("node").alias("root"), F.col("root").alias("to"))
+            roots = (roots.join(moved, "root", "left")
+                     .select("node", F.coalesce("to", "root").alias("root")).checkpoint())
+            left = left.drop("root").join(roots, "node")
+        members = _undecided(left).checkpoint()
+        pivots_each *= 8
+
+    placed = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = placed.groupBy("root").agg(F.min("least").alias("class_id"))
-    return (rows.select("doc_id", "fingerprint", "content")
-            .join(placed.join(classes, "root").select("content", "class_id"), "content")
-            .select("doc_id", "fingerprint", "class_id"))
+    written = F.array_join(F.transform("bands", lambda b: F.lpad(F.hex(b), 16, "0")), "")
+    return (rows.join(placed.join(classes, "root").select("content", "class_id"), "content")
+            .select("doc_id", F.lower(written).alias("fingerprint"), "class_id"))

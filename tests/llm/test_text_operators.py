@@ -191,6 +191,8 @@ def test_minhash_classes_match_all_pairs(spark, docs, rows, empty):
             root[high] = low
     found = minhash.near_duplicates(docs.unionByName(spark.createDataFrame(extra, DOCS))).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: top(i) for i in sets}
+    prints = {r["doc_id"]: r["fingerprint"] for r in minhash.fingerprints(docs).collect()}
+    assert prints.items() <= {r["doc_id"]: r["fingerprint"] for r in found}.items()
     assert minhash.near_duplicates(empty).count() == 0
 
 
