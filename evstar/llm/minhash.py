@@ -8,9 +8,9 @@ estimates the Jaccard similarity of two shingle sets.
 Near duplicates agree in some band of their signatures.  Texts that share a band
 form a bucket, and a few of its texts, the pivots, are compared with all others
 by the Jaccard similarity of their whole shingle sets.  What is linked by now
-needs no more comparing, so a bucket of near copies is done after one round; one
-of different texts gets eight times as many new pivots each round, until every pair of
-texts that no links connect has been compared.
+needs no more comparing, so a bucket of near copies is soon done; one of different
+texts gets four times as many new pivots each round, until every pair of texts
+that no links connect has been compared.
 """
 
 from __future__ import annotations
@@ -158,6 +158,15 @@ def _undecided(members: DataFrame, root: str = "root") -> DataFrame:
     return members.join(mixed, "bucket", "left_semi").select("node", "bucket", F.col(root).alias("root"))
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows (node, root) after linked roots a and b have become one."""
+    links = links.distinct().checkpoint()
+    if links.isEmpty():
+        return roots
+    moved = smallest_reachable(links).select(F.col("node").alias("root"), F.col("root").alias("to"))
+    return roots.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """(doc_id, fingerprint, class_id) per row of ``docs``.
 
@@ -180,22 +189,23 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     roots = members.select("node", "root").distinct().checkpoint()
     sets = (rows.select(F.col("row").alias("node"), "shingles").join(roots, "node", "left_semi")).checkpoint()
 
+    # first every text meets the one pivot that it shares most bands with, which joins most near copies
+    least = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
+    met = members.join(least, "bucket").groupBy("node").agg(F.mode("pivot", True).alias("pivot")).where("node != pivot")
+    roots = _joined(roots, _similar(met, sets, similar).select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    members = _undecided(members.drop("root").join(roots, "node")).checkpoint()
+
     pivots_each = 1
     while not members.isEmpty():
         pivots = (members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("part"))
                   .agg(F.min("node").alias("pivot"), F.min_by("root", "node").alias("pivot_root")).drop("part"))
         pairs = (members.join(pivots, "bucket").where("root != pivot_root")
                  .select("node", "root", "pivot", "pivot_root").distinct())
-        links = _similar(pairs, sets, similar).select(
-            F.col("root").alias("a"), F.col("pivot_root").alias("b")).distinct().checkpoint()
+        links = _similar(pairs, sets, similar).select(F.col("root").alias("a"), F.col("pivot_root").alias("b"))
+        roots = _joined(roots, links)
         left = members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        if not links.isEmpty():
-            moved = smallest_reachable(links).select(F.col("node").alias("root"), F.col("root").alias("to"))
-            roots = (roots.join(moved, "root", "left")
-                     .select("node", F.coalesce("to", "root").alias("root")).checkpoint())
-            left = left.drop("root").join(roots, "node")
-        members = _undecided(left).checkpoint()
-        pivots_each *= 8
+        members = _undecided(left.drop("root").join(roots, "node")).checkpoint()
+        pivots_each *= 4
 
     placed = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = placed.groupBy("root").agg(F.min("least").alias("class_id"))
