@@ -1,8 +1,11 @@
 """SentencePiece encoding with sampled segmentations, and decoding.
 
-A text's lattice holds the model's own segmentation and, for each of its pieces, every
-way to split that piece into two of the vocabulary.  Paths are weighted by their pieces'
-ranks.  Gumbel top-k search draws distinct paths: every region of the lattice has a
+A text's lattice holds every way to write it in pieces of the vocabulary.  Paths are
+weighted by their pieces' ranks.  Where no piece holds two neighbouring characters, all
+paths are cut, so the lattice is a chain of short ones that are kept for each distinct
+word.  Backward sums give every edge its share of all paths that reach its start.
+
+Gumbel top-k search draws distinct paths: every region of the lattice has a
 perturbed value, the largest that any of its paths gets, and the search always opens the
 best region, emits its best path, and splits the rest into regions that leave this path
 at one place each.  So paths come in the order of their perturbed values, which is
@@ -11,9 +14,12 @@ sampling without replacement.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from math import exp, log
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,82 +27,177 @@ from pyspark.sql import DataFrame
 
 #: Share of the log weights that counts; less gives more varied segmentations.
 SHARPNESS = 0.5
+#: Edges of the words that a lattice keeps, about; then it starts anew.
+KEPT_EDGES = 4_000_000
+
+
+class Edges(NamedTuple):
+    """The kept words' edges, in the order of the nodes where they start, the likeliest first."""
+
+    first: np.ndarray  #: each node's first edge, and the end of the last node's
+    piece: np.ndarray
+    source: np.ndarray
+    target: np.ndarray  #: -1 at the end of a word
+    log_share: np.ndarray
+    others: np.ndarray  #: what the node's other edges share
+    upto: np.ndarray  #: the node's number and the shares up to this edge
+
+
+class Path(NamedTuple):
+    """A segmentation as edges, and the number of the word that each belongs to."""
+
+    edges: np.ndarray
+    words: np.ndarray
 
 
 class PieceLattice:
-    """Every piece's choices: kept whole, or split in two."""
+    """All segmentations of texts into a model's pieces."""
 
     def __init__(self, path: str, sharpness: float = SHARPNESS):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = self.model.get_piece_size()
-        pieces = {self.model.id_to_piece(i): i for i in range(size)
-                  if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))}
+        self.names = {i: self.model.id_to_piece(i) for i in range(size)
+                      if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))}
+        self.pieces = {p: i for i, p in self.names.items()}
+        self.longest = max(map(len, self.pieces))
         rank = np.clip([-self.model.get_score(i) for i in range(size)], 0, size)
-        weight = sharpness * -np.log((rank + 1) * np.log(size))
-        left, right, first = [], [], []
-        names = {i: p for p, i in pieces.items()}
-        for i in range(size):
-            first.append(len(left))
-            left.append(i)
-            right.append(-1)
-            name = names.get(i, "")
-            for at in range(1, len(name)):
-                if name[:at] in pieces and name[at:] in pieces:
-                    left.append(pieces[name[:at]])
-                    right.append(pieces[name[at:]])
-        self.first, self.parts = np.array(first), np.array([left, right]).T
-        total = np.exp(weight[self.parts[:, 0]] + np.where(self.parts[:, 1] < 0, 0, weight[self.parts[:, 1]]))
-        sums = np.add.reduceat(total, self.first)
-        of = np.repeat(np.arange(size), np.diff(np.append(self.first, len(left))))
-        self.share = total / sums[of]
-        self.log_share = np.log(self.share)
-        before = np.cumsum(self.share)
-        self.upto = of + np.minimum(before - (before - self.share)[self.first][of], 1)
-        self.upto[np.append(self.first[1:], len(left)) - 1] = np.arange(size) + 1
-
-    def draw(self, ids: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """One choice for each piece, by weight; most pieces are kept whole."""
-        chosen, at = self.first[ids], random.random(len(ids))
-        split = np.flatnonzero(at >= self.share[chosen])
-        chosen[split] = np.searchsorted(self.upto, ids[split] + at[split], side="right")
-        return chosen
-
-    def draw_other(self, piece: int, taken: tuple[int, ...], random: np.random.Generator) -> int:
-        """A choice for one piece that is not among ``taken``."""
-        end = self.first[piece + 1] if piece + 1 < len(self.first) else len(self.share)
-        left = [c for c in range(self.first[piece], end) if c not in taken]
-        share = np.cumsum(self.share[left])
-        return left[int(np.searchsorted(share, random.random() * share[-1], side="right").clip(0, len(left) - 1))]
+        self.weight = (sharpness * -np.log((rank + 1) * np.log(size))).tolist()
+        # bytes and unknown characters stand alone, as character 0
+        number = {c: i for i, c in enumerate(sorted(set("".join(self.pieces))), 1)}
+        self.begin, self.end = (np.array([number[self.names[i][at]] if i in self.names else 0 for i in range(size)])
+                                for at in (0, -1))
+        self.joined = np.zeros((len(number) + 1, len(number) + 1), dtype=bool)
+        for piece in self.pieces:
+            for a, b in zip(piece, piece[1:]):
+                self.joined[number[a], number[b]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.single = np.full(len(self.weight), -1)
+        self.known: dict[bytes, int] = {}
+        self.kept = Edges(array("q", [0]), *map(array, "iqqddd"))
+
+    def add(self, ids: list[int]) -> int:
+        """Keeps the lattice of the word that ``ids`` spell; returns its first node."""
+        kept, root = self.kept, len(self.kept.first) - 1
+        if ids[0] not in self.names:
+            nodes = [[(0.0, ids[0], 1)]]
+        else:
+            word = "".join([self.names[i] for i in ids])
+            size, pieces, weight = len(word), self.pieces, self.weight
+            nodes, total = [[] for _ in word], [-np.inf] * size + [0.0]
+            for at in range(size - 1, -1, -1):
+                found = [(weight[i] + total[to], i, to) for to in range(at + 1, min(at + self.longest, size) + 1)
+                         if (i := pieces.get(word[at:to])) is not None and total[to] > -np.inf]
+                if found:
+                    found.sort(reverse=True)
+                    most = found[0][0]
+                    total[at] = most + log(sum([exp(f[0] - most) for f in found]))
+                    nodes[at] = [(f - total[at], i, to) for f, i, to in found]
+        for node, edges in enumerate(nodes, root):
+            shares = [exp(e[0]) for e in edges]
+            before = 0.0
+            for at, (log_share, piece, to) in enumerate(edges):
+                before += shares[at]
+                kept.piece.append(piece)
+                kept.source.append(node)
+                kept.target.append(root + to if to < len(nodes) else -1)
+                kept.log_share.append(log_share)
+                kept.others.append(sum(shares[:at]) + sum(shares[at + 1:]))
+                kept.upto.append(node + min(before, 1.0) if at + 1 < len(edges) else node + 1)
+            kept.first.append(len(kept.piece))
+        return root
+
+    def roots(self, ids: np.ndarray) -> np.ndarray:
+        """The first node of each word of a text, given by any segmentation of it."""
+        if not len(ids):
+            return np.zeros(0, dtype=np.int64)
+        if len(self.kept.piece) > KEPT_EDGES:
+            self.forget()
+        starts = np.flatnonzero(np.append(True, ~self.joined[self.end[ids[:-1]], self.begin[ids[1:]]]))
+        ends = np.append(starts[1:], len(ids))
+        alone = ids[starts]
+        for piece in set(alone[(ends - starts == 1) & (self.single[alone] < 0)].tolist()):
+            self.single[piece] = self.add([piece])
+        roots = self.single[alone]
+        several = np.flatnonzero(ends - starts > 1)
+        raw, found = ids.tobytes(), []
+        for a, b in zip(starts[several].tolist(), ends[several].tolist()):
+            word = raw[a * ids.itemsize:b * ids.itemsize]
+            root = self.known.get(word)
+            if root is None:
+                root = self.known[word] = self.add(ids[a:b].tolist())
+            found.append(root)
+        roots[several] = found
+        return roots
+
+    @staticmethod
+    def draw(edges: Edges, nodes: np.ndarray, random: np.random.Generator) -> Path:
+        """A path from each node to the end of its word, by weight; nodes of -1 are at the end."""
+        steps, words = [], np.flatnonzero(nodes >= 0)
+        length, nodes = np.zeros(len(nodes), dtype=np.int64), nodes[words]
+        while len(words):
+            chosen, at = edges.first[nodes], nodes + random.random(len(nodes))
+            later = np.flatnonzero(at >= edges.upto[chosen])
+            chosen[later] = np.minimum(np.searchsorted(edges.upto, at[later], side="right"),
+                                       edges.first[nodes[later] + 1] - 1)
+            steps.append((words, chosen))
+            length[words] += 1
+            nodes = edges.target[chosen]
+            on = np.flatnonzero(nodes >= 0)
+            words, nodes = words[on], nodes[on]
+        begin = np.cumsum(length) - length
+        path = np.empty(length.sum(), dtype=np.int64)
+        for nth, (words, chosen) in enumerate(steps):
+            path[begin[words] + nth] = chosen
+        return Path(path, np.repeat(np.arange(len(length)), length))
+
+    @staticmethod
+    def untaken(edges: Edges, node: int, taken: tuple[int, ...]) -> tuple[list[int], np.ndarray]:
+        """A node's edges that are not among ``taken``, and the sums of their shares."""
+        left = [e for e in range(edges.first[node], edges.first[node + 1]) if e not in taken]
+        return left, np.cumsum(np.exp(edges.log_share[left]))
 
     def top_k(self, ids: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
         """Up to k distinct segmentations: ids, log probability and inclusion score.
 
-        The inclusion score is the probability that a path's perturbed value exceeds the
-        first value that was not drawn; it is 1 if there are no more paths.
+        ``ids`` is any segmentation of the text.  The inclusion score is the probability
+        that a path's perturbed value exceeds the first value that was not drawn; it is 1
+        if there are no more paths.
         """
+        roots = self.roots(ids)
+        edges = Edges(*[np.frombuffer(a, dtype=a.typecode) for a in self.kept])
         found: list[tuple[np.ndarray, float]] = []
         threshold = -np.inf
-        # value, a running number for ties, choices of the path left, where it is left, what is taken there
-        regions = [(np.log(random.exponential()), 0, np.zeros(0, dtype=np.int64), 0, ())]
+        # value, a running number for ties, the path left, where it is left, edges taken there
+        regions = [(np.log(random.exponential()), 0, None, 0, ())]
         number = 0
         while regions:
             value, _, path, place, taken = heappop(regions)
             if len(found) == k:
                 threshold = -value
                 break
-            chosen = np.concatenate([path[:place], self.draw(ids[place:], random)])
-            if taken:
-                chosen[place] = self.draw_other(int(ids[place]), taken, random)
-            logs = self.log_share[chosen]
+            if path is None:
+                path = self.draw(edges, roots, random)
+            else:
+                left, share = self.untaken(edges, int(edges.source[path.edges[place]]), taken)
+                other = left[min(int(np.searchsorted(share, random.random() * share[-1], side="right")), len(left) - 1)]
+                word = path.words[place]
+                rest = self.draw(edges, np.append(edges.target[other], roots[word + 1:]), random)
+                path = Path(np.concatenate([path.edges[:place], [other], rest.edges]),
+                            np.concatenate([path.words[:place], [word], rest.words + word]))
+            logs = edges.log_share[path.edges]
             upto = np.cumsum(logs)
-            found.append((chosen, float(upto[-1]) if len(upto) else 0.0))
-            rest = 1 - self.share[chosen[place:]]
+            found.append((path.edges, float(upto[-1]) if len(upto) else 0.0))
+            others = edges.others[path.edges[place:]]
             if taken:
-                rest[0] -= self.share[list(taken)].sum()
-            open_at = np.flatnonzero(rest > 1e-12)
-            mass = (upto - logs)[place:][open_at] + np.log(rest[open_at])
+                taken = (*taken, int(path.edges[place]))
+                left, share = self.untaken(edges, int(edges.source[path.edges[place]]), taken)
+                others[0] = share[-1] if left else 0
+            open_at = np.flatnonzero(others > 0)
+            mass = (upto - logs)[place:][open_at] + np.log(others[open_at])
             # negative Gumbel values of the regions' masses; the search needs no more than it has paths to draw
             values = np.log(random.standard_exponential(len(mass))) - mass
             needed = k + 1 - len(found)
@@ -104,13 +205,10 @@ class PieceLattice:
             for i in best:
                 at, number = place + int(open_at[i]), number + 1
                 # held below the value of the path just emitted
-                heappush(regions, (np.logaddexp(value, values[i]), number, chosen, at,
-                                   (*(taken if at == place else ()), int(chosen[at]))))
-        out = []
-        for chosen, log_prob in found:
-            parts = self.parts[chosen].ravel()
-            out.append((parts[parts >= 0].astype(np.int32), log_prob, float(-np.expm1(-np.exp(log_prob - threshold)))))
-        return out
+                heappush(regions, (np.logaddexp(value, values[i]), number, path, at,
+                                   taken if taken and at == place else (int(path.edges[at]),)))
+        return [(edges.piece[path], log_prob, float(-np.expm1(-np.exp(log_prob - threshold))))
+                for path, log_prob in found]
 
 
 @lru_cache(maxsize=2)

@@ -227,3 +227,27 @@ def test_first_segmentation_follows_the_weights():
         path, log_prob, _ = pieces.top_k(ids, 1, draw)[0]
         seen.setdefault(tuple(path), []).append(np.exp(log_prob))
     assert all(abs(len(p) / 4000 - p[0]) < 0.04 for p in seen.values())
+
+
+@pytest.mark.parametrize("text", ["station", "timeless", "a b", "walking\x01é"])
+def test_all_segmentations_into_pieces_can_be_drawn(text):
+    pieces = segmentation.PieceLattice(tokenizer_file("piece_bpe_32k.model"))
+    ids = np.array(pieces.model.encode(text), dtype=np.int64)
+    spelled = [[i] if pieces.model.is_byte(i) else pieces.model.id_to_piece(i) for i in ids.tolist()]
+    atoms = [a for part in spelled for a in part]
+
+    def paths(at: int) -> list[tuple[int, ...]]:
+        if at == len(atoms):
+            return [()]
+        if isinstance(atoms[at], int):
+            return [(atoms[at], *p) for p in paths(at + 1)]
+        return [(pieces.pieces[name], *p) for to in range(at + 1, len(atoms) + 1)
+                if (name := "".join(map(str, atoms[at:to]))) in pieces.pieces for p in paths(to)]
+
+    expected = paths(0)
+    found = pieces.top_k(ids, len(expected) + 5, np.random.default_rng(1))
+    assert len(found) == len(expected) and {tuple(p.tolist()) for p, *_ in found} == set(expected)
+    assert sum(np.exp(log_prob) for _, log_prob, _ in found) == pytest.approx(1)
+    weights = {p: sum(pieces.weight[i] for i in p) for p in expected}
+    total = np.log(sum(map(np.exp, weights.values())))
+    assert all(log_prob == pytest.approx(weights[tuple(p.tolist())] - total) for p, log_prob, _ in found)
