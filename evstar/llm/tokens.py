@@ -28,7 +28,8 @@ class TokenEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, four bytes an id.
 
     Reads a byte-level BPE file of the ``tokenizers`` library and gives that
-    library's ids without special tokens.  Merging is left to ``tiktoken``, which
+    library's ids; none are added, and special tokens that a text spells
+    out get their own ids.  Merging is left to ``tiktoken``, which
     takes a third of the time; ids in such a vocabulary follow the merge order.
     """
 
@@ -37,15 +38,15 @@ class TokenEncoder:
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        symbols, special = _byte_symbols(), {t["content"] for t in spec["added_tokens"]}
+        symbols, special = _byte_symbols(), {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(symbols[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
         self._encode = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_ordinary
+                                         special_tokens=special).encode
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as bytes; a null text has none."""
-        return array("I", self._encode(text or "")).tobytes()
+        return array("I", self._encode(text or "", allowed_special="all")).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -100,6 +100,14 @@ def test_some_table_joins_every_pair_within_the_radius():
         assert any(not m & (1 << a | 1 << b) for m in masks)
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n x", "<|endoftext", "  <|endoftext|>"])
+def test_special_tokens_in_texts_keep_their_ids(text):
+    from tokenizers import Tokenizer
+
+    ids = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(TokenEncoder(tokenizer_file()).encode(text), "<u4").tolist() == ids
+
+
 def test_packing_keeps_every_token_once(docs, rows, empty):
     from tokenizers import Tokenizer
 
