@@ -25,10 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate component."""
-    found = simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    first = found.where("doc_id = component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi")
+    """The document with the smallest id of every near-duplicate component; null ids come last.
+
+    Rows with equal ids are told apart by their contents, and of equal rows one stays.
+    """
+    # a hash passes over nulls, so it also takes where they are
+    values = [*COLUMNS, *[F.isnull(c) for c in COLUMNS]]
+    key = ("row_hash", "second_hash")
+    marked = docs.select(*COLUMNS, F.xxhash64(*values).alias(key[0]), F.xxhash64(F.lit(1), *values).alias(key[1]))
+    first = simhash.first_of_components(marked, key, shingle_words=3, radius=2)
+    return marked.join(first, [*key], "left_semi").dropDuplicates([*key]).select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evstar.llm.components import smallest_reachable
@@ -61,15 +61,16 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every row's whole text, as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, bits) and the ``carried`` long columns: the fingerprint of every row's whole text, as a signed long."""
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"doc_id": b["doc_id"],
                                 "bits": np.array([_signed(simhash(t, shingle_words)) for t in b["text"].array],
-                                                 dtype=np.int64)})
+                                                 dtype=np.int64), **{c: b[c] for c in carried}})
 
-    return docs.select("doc_id", "text").mapInPandas(hashed, "doc_id long, bits long")
+    return docs.select("doc_id", "text", *carried).mapInPandas(
+        hashed, ", ".join(f"{c} long" for c in ("doc_id", "bits", *carried)))
 
 
 def with_company(bits: DataFrame, radius: int) -> DataFrame:
@@ -93,6 +94,28 @@ def links(bits: DataFrame, radius: int) -> DataFrame:
             .select(F.array_min("all").alias("b"), F.explode("all").alias("a")).where("a != b").distinct())
 
 
+def _grouped(rows: DataFrame, radius: int, least: Column) -> DataFrame:
+    """(bits, least, root) per distinct fingerprint: its smallest ``least``, and its component's root."""
+    if radius % 2:
+        raise ValueError("the radius must be even")
+    distinct = rows.groupBy("bits").agg(F.min(least).alias("least"))
+    roots = smallest_reachable(links(with_company(distinct.select("bits"), radius), radius))
+    return (distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
+            .withColumn("root", F.coalesce("root", "bits")))
+
+
+def first_of_components(docs: DataFrame, key: tuple[str, ...], shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """The ``key``, long columns, of one row of every near-duplicate component.
+
+    That is the row with the smallest doc_id, nulls last, and then the smallest key.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = fingerprints(docs, shingle_words, key).checkpoint()
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *key)
+    return (_grouped(rows, radius, order).groupBy("root").agg(F.min("least").alias("least"))
+            .select(*[f"least.{k}" for k in key]))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) per row of ``docs``.
 
@@ -101,14 +124,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     that links reach.  Null and empty texts have fingerprint zero and are linked
     like others.  Repeated rows stay; a null doc_id never names a component.
     """
-    if radius % 2:
-        raise ValueError("the radius must be even")
     ensure_checkpoint_dir(docs.sparkSession)
     rows = fingerprints(docs, shingle_words).checkpoint()
-    distinct = rows.groupBy("bits").agg(F.min("doc_id").alias("least"))
-    roots = smallest_reachable(links(with_company(distinct.select("bits"), radius), radius))
-    grouped = (distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
-               .withColumn("root", F.coalesce("root", "bits")))
+    grouped = _grouped(rows, radius, F.col("doc_id"))
     component = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     labels = grouped.join(component, "root").select("bits", "component_id")
     return rows.join(labels, "bits").select(

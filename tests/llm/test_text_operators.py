@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from evstar.llm import chat, extraction, minhash, packing, quality, repeats, segmentation, sharding, simhash
 from evstar.llm.components import smallest_reachable
 from evstar.llm.tokens import TokenEncoder, tokenizer_file
@@ -94,6 +95,18 @@ def test_simhash_components_match_all_pairs(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_of_each_near_duplicate_group_stays(spark):
+    # made up: null ids, rows loaded twice, and one id for two different texts
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve", "red green blue white"]
+    made = [(None, texts[0]), (None, texts[0]), (4, texts[1]), (4, texts[1]), (None, texts[1]), (7, texts[1]),
+            (4, texts[2]), (9, texts[3]), (None, None)]
+    docs = spark.createDataFrame([(i, t, None, "web", 1) for i, t in made],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted([(r["doc_id"], r["text"]) for r in found], key=str) == sorted(
+        [(None, texts[0]), (4, texts[1]), (4, texts[2]), (9, texts[3]), (None, None)], key=str)
+
+
 def test_some_table_joins_every_pair_within_the_radius():
     masks = simhash.table_masks(2)
     for a, b in itertools.combinations(range(64), 2):
