@@ -117,22 +117,20 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-def first_pass(block: Block, has_article: bool) -> bool | None:
+def first_pass(block: Block) -> bool | None:
     """Main text or not; None if the block is too short to tell.
 
-    What a page declares as its article is main text, but for the parts that its
-    markup sets apart and for menus.  Without that, running text shows by its
-    length and stop words.
+    Running text shows by its length and stop words.  Text that the page declares as
+    an article needs no stop words, and may hold many links outside of lists.
     """
-    linked = block.link_chars > LINKED * len(block.text)
-    if block.skipped or linked and (block.tag == "li" or not has_article):
+    if block.link_chars > LINKED * len(block.text) and (block.tag == "li" or not block.in_article):
         return False
-    if has_article:
-        return block.in_article
-    words = _WORD.findall(block.text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
     if len(block.text) < SHORT_CHARS:
         return None
+    if block.in_article:
+        return True
+    words = _WORD.findall(block.text.lower())
+    share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
     if share >= STOP_SHARE:
         return True
     return False if len(block.text) >= LONG_CHARS else None
@@ -162,10 +160,21 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
 
 
 def main_text(html: str | None) -> str:
-    """The main text of a whole page: its blocks in order, one a line, white space collapsed."""
-    blocks = page_blocks(html)
-    has_article = any(b.in_article and not b.skipped for b in blocks)
-    keep = second_pass(blocks, [first_pass(b, has_article) for b in blocks])
+    """The main text of a whole page: its blocks in order, one a line, white space collapsed.
+
+    Short blocks follow their neighbours inside or outside of articles only.  Where none of
+    these is decided, they are main text if the rest of the page has none.
+    """
+    blocks = [b for b in page_blocks(html) if not b.skipped]
+    labels = [first_pass(b) for b in blocks]
+    keep, found = [False] * len(blocks), True in labels
+    for in_article in (True, False):
+        own = [i for i, b in enumerate(blocks) if b.in_article == in_article]
+        if found and all(labels[i] is None for i in own):
+            continue
+        for i, kept in zip(own, second_pass([blocks[i] for i in own], [labels[i] for i in own])):
+            keep[i] = kept
+        found = found or any(keep)
     return "\n".join(b.text for b, k in zip(blocks, keep) if k)
 
 

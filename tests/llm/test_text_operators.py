@@ -173,6 +173,9 @@ def test_conversations_read_back_exactly(spark):
     ("<ul><li><a>Home</a></li></ul><h2>News</h2><p>" + "This is the text of the page and it goes on. " * 3
      + "</p><p>Short.</p><div id='cookie-notice'>" + "We use the cookies that you and we like. " * 5 + "</div>",
      "News\n" + ("This is the text of the page and it goes on. " * 3).strip() + "\nShort."),
+    ("<div><h1>News</h1><p>" + "This is the text of the page and it goes on. " * 4 + "</p></div>"
+     "<article><h3><a>Other story</a></h3><p>Read more.</p></article>",
+     "News\n" + ("This is the text of the page and it goes on. " * 4).strip()),
 ])
 def test_main_text(html, text):
     assert extraction.main_text(html) == text
