@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evstar.llm import extraction, minhash, neighbours, packing, quality, repeats, segmentation, sharding, simhash
+from evstar.llm import (
+    coordinates,
+    extraction,
+    minhash,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    segmentation,
+    sharding,
+    simhash,
+)
 from evstar.llm.tokens import tokenizer_file
 
 
@@ -45,6 +56,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.near_duplicates(read(spark, folder, "documents"))
 
 
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, by shingle sets that are 85% alike."""
+    return coordinates.near_duplicates(read(spark, folder, "documents"), per_cent=85)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
