@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evstar.llm import (
+    codebooks,
     coordinates,
     extraction,
     minhash,
@@ -20,6 +21,7 @@ from evstar.llm import (
     segmentation,
     sharding,
     simhash,
+    trie,
 )
 from evstar.llm.tokens import tokenizer_file
 
@@ -61,11 +63,25 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coordinates.near_duplicates(read(spark, folder, "documents"), per_cent=85)
 
 
+def conversation_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations' first turns, and what each shared beginning saves."""
+    return trie.prefix_trie(read(spark, folder, "conversations"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def encode_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every embedding, with its error and the errors' sum over its label."""
+    coded = codebooks.encode(read(spark, folder, "embeddings"), carried=("label",))
+    # stored, so that a join with few labels can be a broadcast and one with a frequent label be split
+    by_label = (coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))).checkpoint()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that earlier documents hold."""
     found = repeats.remove_repeats(read(spark, folder, "documents"))
