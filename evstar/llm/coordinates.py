@@ -10,8 +10,8 @@ collides there is read from the two signatures.
 A list's most widely shared text, the pivot, is the likeliest origin of the others,
 so all others meet it first.  Pairs with enough collisions are confirmed on their full
 shingle sets.  What links connect needs no more comparing.  Lists that stay divided
-are replaced by lists of the rarest shingles of the same texts, which hold hardly any
-pair below the threshold, and their pairs are compared until none is open.
+are replaced by lists of the rarest shingles of the same texts, split by size, which
+hold few pairs below the threshold; these are compared until none is open.
 """
 
 from __future__ import annotations
@@ -139,59 +139,86 @@ def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def rare_lists(posts: DataFrame, needed: Column) -> DataFrame:
-    """(key, node, shared): the lists of the keys under which a node can meet all its partners.
+    """(key, node, size, left, shared): the lists of the keys under which a node can meet all its partners.
 
-    ``posts`` (node, key, ...) names each key of a node once, and partners have at least
-    ``needed`` keys in common.  With all keys in one order, rarest first, two partners
-    then share one of those that are left when each leaves out its last ``needed`` - 1.
-    ``shared`` tells how widely a node's keys are shared.
+    ``posts`` (node, size, key) names each of a node's ``size`` keys once, and partners have
+    at least ``needed`` keys in common.  With all keys in one order, rarest first, two
+    partners then share one of those that remain when each leaves out its last ``needed`` - 1.
+    ``left`` counts a node's keys from this one on, and ``shared`` tells how widely its
+    keys are shared.
     """
     common = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    found = (posts.withColumn("needed", needed).join(common, "key").groupBy("node", "needed")
+    found = (posts.withColumn("needed", needed).join(common, "key").groupBy("node", "size", "needed")
              .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"), F.sum("n").alias("shared"))
              .where(F.size("keys") >= F.col("needed")))
     rarest = F.slice("keys", 1, (F.size("keys") - F.col("needed") + 1).cast("int"))
-    return found.select("node", "shared", F.explode(rarest).alias("k")).select("k.key", "node", "shared")
+    return (found.select("node", "size", "shared", F.size("keys").alias("common"), F.posexplode(rarest).alias("at", "k"))
+            .select("k.key", "node", "size", (F.col("common") - F.col("at")).alias("left"), "shared"))
+
+
+def _by_size(lists: DataFrame, per_cent: int) -> DataFrame:
+    """(key, node, shared, pivot): each list split by the size of the smaller partner of a pair.
+
+    Partners that first meet under a key have at most ``left`` shingles in common, which
+    bounds the sizes of possible partners.  A pair meets where the smaller one belongs by
+    its own size; only such nodes may be pivots.
+    """
+    size_class = lambda size: F.floor(F.log(size) / F.log(F.lit(1.1)))
+    largest = F.floor(F.col("left") * (100 + per_cent) / per_cent - F.col("size"))
+    bounded = (lists.withColumn("low", F.ceil(F.col("size") * per_cent / 100))
+               .withColumn("top", F.least(F.col("size"), largest)).where("top >= low"))
+    classes = F.explode(F.sequence(size_class(F.col("low")), size_class(F.col("top")))).alias("class")
+    return bounded.select("key", "node", "size", "top", "shared", classes).select(
+        F.xxhash64("key", "class").alias("key"), "node", "shared",
+        ((F.col("top") == F.col("size")) & (size_class(F.col("size")) == F.col("class"))).alias("pivot"))
 
 
 def _divided(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """(key, node, shared, root) of the lists whose nodes have several roots."""
-    members = lists.join(roots, "node").select("key", "node", "shared", "root")
-    mixed = (members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("key"))
+    """(key, node, shared, pivot, root) of the lists where a possible pivot has a root that others have not."""
+    members = lists.join(roots, "node").select("key", "node", "shared", "pivot", "root")
+    mixed = (members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                        F.max("pivot").alias("open")).where("low < high and open").select("key"))
     return members.join(mixed, "key", "left_semi").checkpoint()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
-    """The pairs (node, pivot, ...) with enough collisions whose full sets are as similar as asked for."""
-    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        named = sets.select(F.col("node").alias("pivot"), *[F.col(c).alias(f"pivot_{c}") for c in columns])
-        return rows.join(sets.select("node", *columns), "node").join(named, "pivot")
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (node, pivot) with a column of both nodes."""
+    other = sets.select(F.col("node").alias("pivot"), F.col(column).alias(f"pivot_{column}"))
+    return pairs.join(sets.select("node", column), "node").join(other, "pivot")
+
 
+def _colliding(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
+    """The pairs whose signatures agree in enough coordinates."""
     collisions = F.size(F.array_intersect("signature", "pivot_signature"))
-    met = with_both(pairs, "signature").where(collisions >= least_collisions(per_cent)).select(*pairs.columns)
+    return _with_both(pairs, sets, "signature").where(collisions >= least_collisions(per_cent)).select(*pairs.columns)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
+    """Links (a, b) of the roots of pairs whose full sets are as similar as asked for."""
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))
     union = F.size("shingles") + F.size("pivot_shingles") - common
-    return with_both(met, "shingles").where(100 * common >= per_cent * union).select(*pairs.columns)
+    return (_with_both(pairs, sets, "shingles").where(100 * common >= per_cent * union)
+            .select(F.col("root").alias("a"), F.col("pivot_root").alias("b")).checkpoint())
 
 
 def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The rows (node, root) after the linked roots a and b have become one."""
+    if links.isEmpty():
+        return roots
     moved = smallest_reachable(links).select(F.col("node").alias("root"), F.col("root").alias("to"))
     return roots.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint()
 
 
-def _meet_pivots(members: DataFrame, roots: DataFrame, sets: DataFrame, per_cent: int,
-                 pivots_each: int) -> tuple[DataFrame, DataFrame]:
-    """Compares every member with its lists' pivots; returns the new roots and the pivots that have met all."""
-    part = F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("part")
-    widest = F.max(F.struct("shared", "node", "root")).alias("p")
-    pivots = (members.groupBy("key", part).agg(widest)
-              .select("key", F.col("p.node").alias("pivot"), F.col("p.root").alias("pivot_root")).checkpoint())
-    pairs = (members.join(pivots, "key").where("root != pivot_root")
-             .select("node", "root", "pivot", "pivot_root").distinct())
-    links = _confirmed(pairs, sets, per_cent).select(F.col("root").alias("a"), F.col("pivot_root").alias("b"))
-    return _joined(roots, links), pivots.select("key", F.col("pivot").alias("node"))
+def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Every member with the pivots (key, p) of its lists that have other roots."""
+    return (members.join(pivots.select("key", F.col("p.node").alias("met"), F.col("p.root").alias("met_root")), "key")
+            .where("root != met_root")
+            .select("node", "root", F.col("met").alias("pivot"), F.col("met_root").alias("pivot_root")).distinct())
+
+
+def _most_shared(members: DataFrame) -> DataFrame:
+    """The pivot of each list that shares its keys most widely."""
+    return members.where("pivot").groupBy("key").agg(F.max(F.struct("shared", "node", "root")).alias("p"))
 
 
 def near_duplicates(docs: DataFrame, per_cent: int = 85) -> DataFrame:
@@ -213,8 +240,9 @@ def near_duplicates(docs: DataFrame, per_cent: int = 85) -> DataFrame:
     texts = (rows.where("n_shingles > 0").groupBy("content")
              .agg(F.min("row").alias("node"), F.min("doc_id").alias("least")).checkpoint())
     posts = (rows.select(F.col("row").alias("node"), "signature").join(texts.select("node"), "node", "left_semi")
-             .select("node", F.explode("signature").alias("key")))
-    lists = rare_lists(posts, F.lit(least_collisions(per_cent))).checkpoint()
+             .select("node", F.lit(COORDINATES).alias("size"), F.explode("signature").alias("key")))
+    lists = (rare_lists(posts, F.lit(least_collisions(per_cent)))
+             .select("key", "node", "shared", F.lit(True).alias("pivot")).checkpoint())
     roots = lists.select("node", F.col("node").alias("root")).distinct().checkpoint()
     members = _divided(lists, roots)
     candidates = (rows.withColumnRenamed("row", "node")
@@ -223,16 +251,20 @@ def near_duplicates(docs: DataFrame, per_cent: int = 85) -> DataFrame:
     _full_sets(docs, candidates.checkpoint()).write.parquet(set_path)
     sets = spark.read.parquet(set_path)
 
-    roots, _ = _meet_pivots(members, roots, sets, per_cent, pivots_each=1)
+    met = _colliding(_pairs(members, _most_shared(members)), sets, per_cent)
+    roots = _joined(roots, _confirmed(met, sets, per_cent))
     left = _divided(lists, roots).select("node").distinct()
     shingles = (sets.join(left, "node", "left_semi")
-                .select("node", "n_shingles", F.explode("shingles").alias("key")))
-    members = _divided(rare_lists(shingles, F.ceil(F.col("n_shingles") * per_cent / 100)), roots)
-    pivots_each = 1
-    while not members.isEmpty():
-        roots, met = _meet_pivots(members, roots, sets, per_cent, pivots_each)
-        members = _divided(members.drop("root").join(met, ["key", "node"], "left_anti"), roots)
-        pivots_each *= 4
+                .select("node", F.col("n_shingles").alias("size"), F.explode("shingles").alias("key")))
+    rare = _by_size(rare_lists(shingles, F.ceil(F.col("size") * per_cent / 100)), per_cent).checkpoint()
+    members = _divided(rare, roots)
+    roots = _joined(roots, _confirmed(_pairs(members, _most_shared(members)), sets, per_cent))
+    # few nodes meet their whole lists before all do, as what they link needs no more comparing
+    few = F.pmod(F.xxhash64("node"), F.lit(256)) == 0
+    for chosen in (few, ~few):
+        members = _divided(rare, roots)
+        pivots = members.where("pivot").where(chosen).select("key", F.struct("node", "root").alias("p"))
+        roots = _joined(roots, _confirmed(_pairs(members, pivots), sets, per_cent))
 
     placed = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = placed.groupBy("root").agg(F.min("least").alias("component_id"))
