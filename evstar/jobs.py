@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evstar.plans import analytics, extracts, incremental, learning, staging_reports, updates
+from evstar.plans import analytics, extracts, history, incremental, learning, repair, staging_reports, updates
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
 from evstar.operators.topk import order_by
@@ -34,6 +34,13 @@ def _staging(spark: SparkSession, folder: str) -> DataFrame:
     return read_staging(spark, folder)
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # warehouse tables -----------------------------------------------------------
 
 def dim_makes(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,6 +352,21 @@ def update_churn_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return updates.update_churn_by_county(_staging(spark, folder), read_updates(spark, folder))
 
 
+def vehicle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every vehicle with the time in which it held, written as a table."""
+    return _stored(history.vehicle_history(_staging(spark, folder), read_updates(spark, folder)), "history")
+
+
+def registered_vehicles_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered vehicles per county at the end of every day of the change feed."""
+    return history.registered_vehicles_by_day(_staging(spark, folder), read_updates(spark, folder))
+
+
+def repair_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot with unified names and gaps filled from the VIN prefix, written as a table."""
+    return _stored(repair.repair_staging(_staging(spark, folder)), "repaired")
+
+
 # raw extract lines -------------------------------------------------------------
 
 def parse_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
