@@ -362,6 +362,13 @@ def registered_vehicles_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return history.registered_vehicles_by_day(_staging(spark, folder), read_updates(spark, folder))
 
 
+def feed_refresh(spark: SparkSession, folder: str, load_date: LoadDate = None) -> DataFrame:
+    """How the five reports change when the warehouse takes in the change feed."""
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    load_plans.publish(store, updates.snapshot_vehicles(_staging(spark, folder)), load_date)
+    return load_plans.feed_refresh(store, read_updates(spark, folder), load_date)
+
+
 def repair_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot with unified names and gaps filled from the VIN prefix, written as a table."""
     return _stored(repair.repair_staging(_staging(spark, folder)), "repaired")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from evstar.operators.topk import order_by
 from evstar.plans.extracts import judged_lines, latest_rows
 from evstar.plans.reports import REPORTS, run_report_batch
 from evstar.plans.store import Change, WarehouseStore
+from evstar.plans.updates import upsert_registrations, validate_updates
 from evstar.plans.validate import breaks_rules, broken_rules, validate_staging
 from evstar.plans.warehouse import build_warehouse
 from evstar.schema import STAGING_NAMES, STAGING_SCHEMA, TABLE_SPECS, WAREHOUSE_TABLES, dependents
@@ -153,6 +155,65 @@ def extract_load(store: WarehouseStore, lines: DataFrame, load_date: dt.date | s
     return store.table("electric_vehicles")
 
 
+# reports ---------------------------------------------------------------------
+
+def reports_into(change: Change) -> dict[str, int]:
+    """Run the reports on the tables of ``change`` and stage their results; returns their row counts."""
+    folder = f"{change.store.root}/runs/{change.run}/reports"
+    status = run_report_batch(change.store.spark, change.read, folder).collect()
+    failed = [row["title"] for row in status if row["status"] == "error"]
+    if failed:
+        raise LoadError("reports failed: " + ", ".join(failed), failed)
+    for row in status:
+        change.state[row["title"]] = (f"{folder}/{row['title']}", row["row_count"])
+    return {row["title"]: row["row_count"] for row in status}
+
+
+# feed refresh ------------------------------------------------------------------
+
+REGISTRATIONS_TABLE = "registrations"
+
+
+def publish(store: WarehouseStore, registrations: DataFrame, load_date: dt.date | str | None = None,
+            rejected_updates: DataFrame | None = None) -> None:
+    """Store the registrations, the warehouse built from them and its reports in one commit.
+
+    Rows that break a warehouse rule are quarantined instead of loaded, and so are
+    ``rejected_updates``.  If any step fails, everything stored before stays as it was.
+    """
+    change = store.begin()
+    change.write(REGISTRATIONS_TABLE, registrations)
+    if rejected_updates is not None:
+        change.write("update_quarantine", rejected_updates)
+    change.write_split(change.read(REGISTRATIONS_TABLE), ~breaks_rules(), (STAGING_TABLE, "staging_quarantine"))
+    normalize_into(change, change.read(STAGING_TABLE).select(*STAGING_NAMES), load_date)
+    reports_into(change)
+    change.commit()
+
+
+def feed_refresh(store: WarehouseStore, updates: DataFrame, load_date: dt.date | str | None = None) -> DataFrame:
+    """Bring a published warehouse up to date with the change feed; returns how its reports changed.
+
+    One row per report and label of its old or new result, with the number that each has for
+    it, null where the label is missing, as when a make enters the leading ten.
+    """
+    before = {r.name: store.table(r.name) for r in REPORTS}
+    merged = upsert_registrations(store.table(REGISTRATIONS_TABLE), updates)
+    publish(store, merged, load_date, validate_updates(updates))
+
+    def numbers(result: DataFrame, name: str, value: str) -> DataFrame:
+        label = F.col(result.columns[0]).cast("string") if len(result.columns) > 1 else F.lit("total")
+        number = F.col(result.columns[-1]).cast("double")
+        empty = {"old_value", "new_value"} - {value}
+        return result.select(F.lit(name).alias("report"), label.alias("label"), number.alias(value),
+                             *[F.lit(None).cast("double").alias(c) for c in empty])
+
+    sides = [numbers(found, name, value) for name in before
+             for found, value in ((before[name], "old_value"), (store.table(name), "new_value"))]
+    return (reduce(DataFrame.unionByName, sides).groupBy("report", "label")
+            .agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value")))
+
+
 # full refresh ----------------------------------------------------------------
 
 def full_refresh(store: WarehouseStore, staging: DataFrame,
@@ -170,17 +231,7 @@ def full_refresh(store: WarehouseStore, staging: DataFrame,
     staged = change.read(STAGING_TABLE)
     counts = normalize_into(change, staged, load_date)
 
-    def table(name: str) -> DataFrame:
-        return change.read(name)
-
-    report_folder = f"{store.root}/runs/{change.run}/reports"
-    status = run_report_batch(spark, table, report_folder).collect()
-    failed = [spec.name for spec, row in zip(REPORTS, status) if row["status"] == "error"]
-    if failed:
-        raise LoadError("reports failed: " + ", ".join(failed), failed)
-    report_counts = {spec.name: row["row_count"] for spec, row in zip(REPORTS, status)}
-    for name, rows_written in report_counts.items():
-        change.state[name] = (f"{report_folder}/{name}", rows_written)
+    report_counts = reports_into(change)
     change.commit()
     rows = [(STAGING_TABLE, n_staging)] + list(counts.items()) + list(report_counts.items())
     return spark.createDataFrame(rows, "object_name string, row_count bigint")
