@@ -432,17 +432,23 @@ def stream_ingest_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upsert_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations kept current from the change stream."""
-    table = changefeed.RegistrationsTable(WarehouseStore(spark, scratch_path(spark, "registrations")))
-    table.create(_staging(spark, folder))
-    _run(table.start(changefeed.read_feed(spark, folder), scratch_path(spark, "merge-checkpoint")))
-    return table.current()
+    out, checkpoint = scratch_path(spark, "changes"), scratch_path(spark, "changes-checkpoint")
+    _run(changefeed.keep_changes(changefeed.read_feed(spark, folder), out, checkpoint))
+    return changefeed.live_registrations(_staging(spark, folder), spark.read.parquet(out))
 
 
 def stream_update_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Applied changes per day of effect and op from the stream, closed days only."""
+    """Applied changes per day of effect and op from the stream, open days included."""
     out, checkpoint = scratch_path(spark, "daily-counts"), scratch_path(spark, "daily-checkpoint")
     _run(changefeed.count_updates_by_day(changefeed.read_feed(spark, folder), out, checkpoint))
-    return spark.read.parquet(out)
+    return changefeed.latest_counts(spark.read.parquet(out))
+
+
+def stream_registration_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered vehicles and their mean range per county, make and model year, kept current from the stream."""
+    counts = changefeed.RegistrationCounts(spark, scratch_path(spark, "live-counts"), _staging(spark, folder))
+    _run(counts.start(changefeed.read_feed(spark, folder), scratch_path(spark, "live-counts-checkpoint")))
+    return counts.current()
 
 
 # graph and learning jobs ------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""The change feed as Structured Streaming jobs: ingest, live registrations and daily counts.
+"""The change feed as Structured Streaming jobs: ingest, live registrations, live counts.
 
 Change files land in a folder; each job reads them as a stream in arrival
 order and keeps its progress in a checkpoint folder, so a stopped job
@@ -7,17 +7,14 @@ restarts where it left off.
 * ``ingest_updates`` drops redelivered messages with ``dropDuplicates`` on
   ``update_id`` (the ids seen live in the state store) and writes to a
   Parquet file sink, whose commit log makes each micro-batch land once.
-* ``RegistrationsTable`` appends every micro-batch's newest change per
-  vehicle as one change set.  The registrations are, per vehicle, the row
-  with the highest version (changed_at, received_at, update_id) among the
-  snapshot and the change sets, so an old change arriving late never
-  overwrites a newer one, and a removal stays as a hidden row that a late
-  older change cannot undo.  Keeping the maximum is idempotent: a
-  micro-batch replayed after a failure changes nothing.  From time to time
-  the change sets are folded into the stored rows.
-* ``daily_counts`` counts valid messages per UTC day of effect and
-  operation with a 48-hour event-time watermark; the file sink in append
-  mode writes each day once its window has closed.
+* ``keep_changes`` files every message as applicable or not.  The registrations
+  are the snapshot with each vehicle's newest applicable message, so an old change
+  arriving late never overwrites a newer one, and merging again changes nothing.
+* ``count_updates_by_day`` counts valid messages per UTC day of effect and
+  operation.  Counts only grow, so the largest one written for a day is the
+  latest, whether its day is still open or not.
+* ``RegistrationCounts`` moves each changed vehicle from its old group to its new
+  one, so a batch costs no full count.
 """
 
 from __future__ import annotations
@@ -25,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
-from evstar.plans.store import WarehouseStore
-from evstar.plans.updates import deciding_messages, rejection_reason, snapshot_vehicles
-from evstar.schema import REGISTRATION_NAMES, UPDATES_SCHEMA
+from evstar.functions import assignment_int, zero_to_null
+from evstar.plans.updates import rejection_reason, upsert_registrations, validate_updates
+from evstar.schema import UPDATES_SCHEMA
 
 FEED_PATTERN = "stagingev_updates*.parquet"
 VERSION = ["changed_at", "received_at", "update_id"]
@@ -43,11 +41,9 @@ def read_feed(spark: SparkSession, folder: str, pattern: str = FEED_PATTERN,
     return reader.parquet(folder)
 
 
-def _start(df: DataFrame, out_path: str, checkpoint: str, available_now: bool,
-           mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start(out_path)
+def _started(writer, available_now: bool, path: str | None = None) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(path)
 
 
 # ingest ------------------------------------------------------------------------
@@ -55,7 +51,28 @@ def _start(df: DataFrame, out_path: str, checkpoint: str, available_now: bool,
 def ingest_updates(feed: DataFrame, out_path: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Every message once, whenever its copies arrive, appended to a Parquet table."""
-    return _start(feed.dropDuplicates(["update_id"]), out_path, checkpoint, available_now)
+    writer = feed.dropDuplicates(["update_id"]).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _started(writer, available_now, out_path)
+
+
+# live registrations -------------------------------------------------------------
+
+def keep_changes(feed: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every message to a Parquet table, filed by whether it can be applied."""
+    kind = F.when(rejection_reason().isNull(), "applicable").otherwise("rejected")
+    writer = (feed.withColumn("kind", kind).writeStream.format("parquet").partitionBy("kind")
+             .option("checkpointLocation", checkpoint))
+    return _started(writer, available_now, out_path)
+
+
+def live_registrations(staging: DataFrame, changes: DataFrame) -> DataFrame:
+    """The snapshot with the newest applicable change of every vehicle that ``keep_changes`` has filed."""
+    return upsert_registrations(staging, changes.where("kind = 'applicable'").drop("kind"))
+
+
+def rejected_changes(changes: DataFrame) -> DataFrame:
+    """The filed messages that cannot be applied, each once with its reason."""
+    return validate_updates(changes.where("kind = 'rejected'").drop("kind"))
 
 
 # daily counts --------------------------------------------------------------------
@@ -63,14 +80,14 @@ def ingest_updates(feed: DataFrame, out_path: str, checkpoint: str,
 def daily_counts(feed: DataFrame, late_hours: int = 48) -> DataFrame:
     """Valid messages per UTC day of changed_at and op, those over ``late_hours`` late left out.
 
-    A counted message is at most ``late_hours`` behind its arrival, so it is
-    never behind a watermark that trails the latest change by the same
-    span; redeliveries are identical rows and drop within the watermark.
+    Changes can be dated far ahead of their arrival, so only arrival times tell how far the feed
+    has come.  They bound the ids that are kept to drop redeliveries, which are identical rows;
+    the counts themselves are one number per day and op.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     valid = (feed.where(rejection_reason().isNull())
              .where(delay <= late_hours * 3_600_000_000)
-             .withWatermark("changed_at", f"{late_hours} hours")
+             .withWatermark("received_at", f"{late_hours} hours")
              .dropDuplicatesWithinWatermark(["update_id"]))
     counts = valid.groupBy(F.window("changed_at", "1 day"), "op").agg(F.count(F.lit(1)).alias("updates"))
     return counts.select(F.col("window.start").alias("window_start"),
@@ -79,68 +96,105 @@ def daily_counts(feed: DataFrame, late_hours: int = 48) -> DataFrame:
 
 def count_updates_by_day(feed: DataFrame, out_path: str, checkpoint: str, late_hours: int = 48,
                          available_now: bool = True) -> StreamingQuery:
-    """Write each closed day's counts once to a Parquet table."""
-    return _start(daily_counts(feed, late_hours), out_path, checkpoint, available_now)
+    """Append the new count of every day that a batch changes to a Parquet table."""
+    writer = (daily_counts(feed, late_hours).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(out_path)))
+    return _started(writer, available_now)
 
 
-# live registrations -------------------------------------------------------------
+def latest_counts(written: DataFrame) -> DataFrame:
+    """The latest count of every day and op that ``count_updates_by_day`` has written, open days included."""
+    return written.groupBy("window_start", "window_end", "op").agg(F.max("updates").alias("updates"))
+
 
-class RegistrationsTable:
-    """Current registrations: a snapshot and the change sets appended since."""
+# live counts -----------------------------------------------------------------------
 
-    TABLE, QUARANTINE = "registrations", "update_quarantine"
+class RegistrationCounts:
+    """Registered vehicles and their ranges per county, make and model year, kept current from the feed.
 
-    def __init__(self, store: WarehouseStore, fold_after: int = 50):
-        self.store = store
-        self.fold_after = fold_after
+    ``folder`` holds the newest change of each vehicle in each batch, the rejected messages,
+    and one small table of counts per batch.  A batch that runs again after a failure finds
+    its counts written, or writes them from the same earlier ones.
+    """
+
+    GROUP = ["county", "make", "modelyear"]
+    SUMS = ["vehicles", "ranged_vehicles", "range_sum"]
 
-    def create(self, staging: DataFrame) -> None:
-        """Start from the snapshot: one row per vehicle, version NULL (older than any change)."""
+    def __init__(self, spark: SparkSession, folder: str, staging: DataFrame):
+        self.spark, self.folder = spark, folder.rstrip("/")
         kinds = {f.name: f.dataType for f in UPDATES_SCHEMA}
-        change = self.store.begin()
-        change.write(self.TABLE, snapshot_vehicles(staging).select(
-            *REGISTRATION_NAMES, *[F.lit(None).cast(kinds[c]).alias(c) for c in VERSION],
-            F.lit(False).alias("deleted")))
-        change.commit()
-
-    def _newest(self) -> DataFrame:
-        """Per vehicle the stored row with the highest version, removed vehicles included."""
-        payload = [c for c in REGISTRATION_NAMES if c != "dolvehicleid"] + ["deleted"]
-        best = self.store.table(self.TABLE).groupBy("dolvehicleid").agg(F.max(F.struct(*VERSION, *payload)).alias("m"))
-        return best.select("dolvehicleid", *[F.col(f"m.{c}").alias(c) for c in payload[:-1] + VERSION + ["deleted"]])
-
-    def merge_batch(self, batch: DataFrame) -> None:
-        """Append the newest valid change of each vehicle; quarantine each invalid message once."""
-        messages = batch.withColumn("reason", rejection_reason())
-        valid = messages.where(F.col("reason").isNull())
-        invalid = (messages.where(F.col("reason").isNotNull()).dropDuplicates(["update_id"])
-                   .select("update_id", "dolvehicleid", "op", "reason"))
-        if self.store.has(self.QUARANTINE):
-            invalid = invalid.join(self.store.table(self.QUARANTINE), "update_id", "left_anti")
-        change = self.store.begin()
-        change.append(self.QUARANTINE, invalid)
-        change.append(self.TABLE, deciding_messages(valid).select(
-            *REGISTRATION_NAMES, *VERSION, (F.col("op") == "D").alias("deleted")))
-        change.commit()
-        if self.store.parts(self.TABLE) > self.fold_after:
-            self.fold()
-
-    def fold(self) -> None:
-        """Store one row per vehicle in place of the snapshot and its change sets."""
-        change = self.store.begin()
-        change.write(self.TABLE, self._newest())
-        change.commit()
+        self.snapshot = staging.select(
+            "dolvehicleid",
+            F.struct(*[F.lit(None).cast(kinds[c]).alias(c) for c in VERSION], *self._state("'U'")).alias("m"))
+
+    def _state(self, op: str) -> list:
+        """What a message or snapshot row says about its vehicle's group."""
+        return [(F.expr(op) == "U").alias("registered"), *self.GROUP,
+                zero_to_null(assignment_int("electricrange")).cast("long").alias("range")]
+
+    def _written(self, name: str, before: int) -> DataFrame | None:
+        """What batches before the given one have written, None if nothing."""
+        try:
+            return self.spark.read.parquet(f"{self.folder}/{name}").where(F.col("batch") < before)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _grouped(self, states: DataFrame, sign: int) -> DataFrame:
+        ranged = F.col("m.range").isNotNull().cast("long")
+        return states.where("m.registered").select(
+            *[F.col(f"m.{c}").alias(c) for c in self.GROUP], F.lit(sign).cast("long").alias("vehicles"),
+            (ranged * sign).alias("ranged_vehicles"), (F.coalesce("m.range", F.lit(0)) * sign).alias("range_sum"))
+
+    def _totals(self, before: int) -> DataFrame | None:
+        """The counts after the last batch before the given one."""
+        counts = self._written("counts", before)
+        last = None if counts is None else counts.agg(F.max("batch")).first()[0]
+        return None if last is None else counts.where(F.col("batch") == last).drop("batch")
+
+    def _write_totals(self, moves: DataFrame, batch: int) -> None:
+        totals = moves.groupBy(*self.GROUP).agg(*[F.sum(c).alias(c) for c in self.SUMS]).where("vehicles > 0")
+        # a single file appears whole or not at all
+        totals.coalesce(1).write.mode("append").parquet(f"{self.folder}/counts/batch={batch}")
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of messages; of each vehicle only the newest applicable one matters."""
+        if self._totals(0) is None:
+            self._write_totals(self._grouped(self._newest(self.snapshot), 1), -1)
+        done = self._written("counts", batch_id + 1).where(F.col("batch") == batch_id)
+        if not done.isEmpty():
+            return
+        judged = batch.withColumn("reason", rejection_reason())
+        (judged.where("reason IS NOT NULL").select("update_id", "dolvehicleid", "op", "reason").distinct()
+         .write.mode("append").parquet(f"{self.folder}/rejected"))
+        changes = self._newest(judged.where("reason IS NULL").select(
+            "dolvehicleid", F.struct(*VERSION, *self._state("op")).alias("m")))
+        path = f"{self.folder}/changes/batch={batch_id}"
+        changes.write.mode("append").parquet(path)
+        changes = self._newest(self.spark.read.parquet(path))
+
+        earlier = self._written("changes", batch_id)
+        known = self.snapshot if earlier is None else self.snapshot.unionByName(earlier.drop("batch"))
+        old = self._newest(known.join(changes.select("dolvehicleid"), "dolvehicleid", "left_semi"))
+        new = self._newest(old.unionByName(changes))
+        self._write_totals(self._totals(batch_id).unionByName(self._grouped(old, -1))
+                           .unionByName(self._grouped(new, 1)), batch_id)
+
+    @staticmethod
+    def _newest(states: DataFrame) -> DataFrame:
+        return states.groupBy("dolvehicleid").agg(F.max("m").alias("m"))
 
     def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = (feed.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, _: self.merge_batch(batch)))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+        return _started(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.merge_batch),
+                        available_now)
 
     def current(self) -> DataFrame:
-        """The registrations now: one row per vehicle that is not removed."""
-        return self._newest().where(~F.col("deleted")).select(*REGISTRATION_NAMES)
-
-    def quarantined(self) -> DataFrame:
-        """The invalid messages so far, one row per update_id."""
-        return self.store.table(self.QUARANTINE)
+        """(county, make, modelyear, vehicles, ranged_vehicles, avg_range) after the last batch."""
+        return self._totals(1 << 62).select(
+            *self.GROUP, "vehicles", "ranged_vehicles",
+            F.when(F.col("ranged_vehicles") > 0, F.col("range_sum") / F.col("ranged_vehicles")).alias("avg_range"))
+
+    def rejected(self) -> DataFrame:
+        """The messages that cannot be applied, each once with its reason."""
+        return self.spark.read.parquet(f"{self.folder}/rejected").distinct()

@@ -8,15 +8,14 @@ operation and a brand-new vehicle.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
+import pytest
 
 from evstar import jobs
 from evstar.plans import updates
 from evstar.schema import REGISTRATION_NAMES, STAGING_SCHEMA, UPDATES_SCHEMA
 from evstar.streaming import changefeed
-from evstar.plans.store import WarehouseStore
-from evstar.session import scratch_path
 from helpers import rows_of
 
 
@@ -99,27 +98,63 @@ def test_validate_updates_reasons(spark):
     assert got == {(15, "bad_op"), (16, "null_model_year")}
 
 
-def test_stream_merge_matches_batch_in_any_batching(spark, tmp_path):
-    staging, feed = _frames(spark)
-    # the feed lands as three files, read one file per micro-batch, out of arrival order
+@pytest.fixture
+def landed(spark, tmp_path) -> str:
+    """The feed as three files, out of arrival order and with the invalid messages twice."""
     land = tmp_path / "feed"
     invalid = [m for m in MESSAGES if m["update_id"] in (15, 16)]
-    order = [MESSAGES[4:6] + invalid, MESSAGES[0:2], MESSAGES[2:4] + MESSAGES[6:]]  # invalid ones come twice
+    order = [MESSAGES[4:6] + invalid, MESSAGES[0:2], MESSAGES[2:4] + MESSAGES[6:]]
     for i, part in enumerate(order):
         df = spark.createDataFrame([{f.name: m[f.name] for f in UPDATES_SCHEMA.fields} for m in part],
                                    UPDATES_SCHEMA)
         df.coalesce(1).write.parquet(str(land / f"part{i}"))
         for f in (land / f"part{i}").glob("*.parquet"):
             f.rename(land / f"stagingev_updates_{i}.parquet")
-    table = changefeed.RegistrationsTable(WarehouseStore(spark, scratch_path(spark, "reg")), fold_after=2)
-    table.create(staging)
-    checkpoint = str(tmp_path / "ck")
+    return str(land)
+
+
+def test_stream_merge_matches_batch_in_any_batching(spark, landed, tmp_path):
+    staging, _ = _frames(spark)
+    out, checkpoint = str(tmp_path / "changes"), str(tmp_path / "ck")
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
-        table.start(changefeed.read_feed(spark, str(land), max_files_per_trigger=1),
-                    checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in table.current().collect())
+        changefeed.keep_changes(changefeed.read_feed(spark, landed, max_files_per_trigger=1), out,
+                                checkpoint).awaitTermination()
+    changes = spark.read.parquet(out)
+    got = sorted(tuple(r) for r in changefeed.live_registrations(staging, changes).collect())
     assert got == _brute_force(SNAPSHOT, MESSAGES)
-    assert sorted(r["update_id"] for r in table.quarantined().collect()) == [15, 16]
+    assert sorted(r["update_id"] for r in changefeed.rejected_changes(changes).collect()) == [15, 16]
+
+
+def _full_counts(registrations) -> list[tuple]:
+    """Registration counts from whole rows, in plain Python."""
+    groups = defaultdict(list)
+    for r in registrations.collect():
+        groups[r["county"], r["make"], r["modelyear"]].append(round(r["electricrange"] or 0) or None)
+    found = []
+    for key, ranges in groups.items():
+        known = [x for x in ranges if x]
+        found.append((*key, len(ranges), len(known), round(sum(known) / len(known), 6) if known else None))
+    return sorted(found, key=str)
+
+
+def test_live_counts_equal_a_full_count_after_every_batch(spark, landed, tmp_path):
+    staging, feed = _frames(spark)
+    counts = changefeed.RegistrationCounts(spark, str(tmp_path / "counts"), staging)
+    checkpoint = str(tmp_path / "ck")
+    for _ in range(2):
+        counts.start(changefeed.read_feed(spark, landed, max_files_per_trigger=1), checkpoint).awaitTermination()
+    expected = _full_counts(updates.upsert_registrations(staging, feed))
+    assert sorted(rows_of(counts.current()), key=str) == expected
+    assert sorted(r["update_id"] for r in counts.rejected().collect()) == [15, 16]
+    # a batch that runs again, whole or up to its counts, changes nothing
+    counts.merge_batch(feed, 2)
+    counts.merge_batch(feed, 3)
+    assert sorted(rows_of(counts.current()), key=str) == expected
+
+
+def test_live_counts_on_tables(spark, table_dir):
+    assert sorted(rows_of(jobs.stream_registration_counts(spark, table_dir)), key=str) == \
+        _full_counts(jobs.upsert_registrations(spark, table_dir))
 
 
 def test_streams_match_batch_on_tables(spark, table_dir):
@@ -130,16 +165,36 @@ def test_streams_match_batch_on_tables(spark, table_dir):
     assert rows_of(ingested) == rows_of(raw.select(*ingested.columns))
 
 
-def test_daily_counts_are_closed_days_of_valid_timely_messages(spark, table_dir):
-    got = {(r["window_start"], r["op"]): r["updates"] for r in jobs.stream_update_counts_by_day(spark, table_dir).collect()}
+def _timely(spark, table_dir) -> dict:
+    """Valid messages at most 48 hours late per day and op."""
     feed = updates.valid_messages(spark.read.parquet(f"{table_dir}/stagingev_updates.parquet"))
-    timely = feed.where("received_at <= changed_at + INTERVAL 48 HOURS")
-    expected = {(r["d"], r["op"]): r["n"] for r in timely.groupBy(
-        F.date_trunc("day", "changed_at").alias("d"), "op").count().withColumnRenamed("count", "n").collect()}
-    # a day is closed once the latest timely change is 48 hours past its end
-    latest = timely.agg(F.max("changed_at")).first()[0]
-    closed = {k: n for k, n in expected.items() if k[0] + dt.timedelta(days=3) <= latest}
-    assert closed and got == closed
+    found = Counter((dt.datetime.combine(m["changed_at"].date(), dt.time()), m["op"]) for m in feed.collect()
+                    if m["received_at"] - m["changed_at"] <= dt.timedelta(hours=48))
+    return dict(found)
+
+
+def test_daily_counts_hold_all_valid_timely_messages(spark, table_dir):
+    found = jobs.stream_update_counts_by_day(spark, table_dir).collect()
+    assert {(r["window_start"], r["op"]): r["updates"] for r in found} == _timely(spark, table_dir)
+    assert all(r["window_end"] - r["window_start"] == dt.timedelta(days=1) for r in found)
+
+
+def test_daily_counts_in_many_batches_and_after_a_restart(spark, table_dir, tmp_path):
+    feed = spark.read.parquet(f"{table_dir}/stagingev_updates.parquet")
+    ordered = [(r["update_id"],) for r in feed.select("update_id", "received_at").distinct()
+               .orderBy("received_at", "update_id").collect()]
+    land, out, checkpoint = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "ck")
+    land.mkdir()
+    size = -(-len(ordered) // 4)
+    for i in range(4):
+        ids = spark.createDataFrame(ordered[i * size:(i + 1) * size], "update_id long")
+        part = feed.join(ids, "update_id").select(feed.columns)
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        for f in (tmp_path / f"part{i}").glob("*.parquet"):
+            f.rename(land / f"stagingev_updates_{i}.parquet")
+        changefeed.count_updates_by_day(changefeed.read_feed(spark, str(land)), out, checkpoint).awaitTermination()
+    found = changefeed.latest_counts(spark.read.parquet(out)).collect()
+    assert {(r["window_start"], r["op"]): r["updates"] for r in found} == _timely(spark, table_dir)
 
 
 def test_days_are_utc_in_any_session_zone(spark, table_dir):
