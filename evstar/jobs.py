@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evstar.plans import analytics, extracts, history, incremental, learning, repair, staging_reports, updates
+from evstar.plans import (analytics, audit, extracts, history, incremental, learning, names, repair, spans,
+                          staging_reports, updates)
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
 from evstar.operators.topk import order_by
@@ -369,6 +370,17 @@ def feed_refresh(spark: SparkSession, folder: str, load_date: LoadDate = None) -
     return load_plans.feed_refresh(store, read_updates(spark, folder), load_date)
 
 
+def changed_vehicles_by_span(spark: SparkSession, folder: str,
+                             days: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Estimated changed vehicles per county in spans of days, from stored daily summaries."""
+    return spans.changed_vehicles(_stored(spans.daily_changes(read_updates(spark, folder)), "daily-changes"), days)
+
+
+def misspelt_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of makes, and of models of one make, that are one character apart."""
+    return names.misspelt_names(_staging(spark, folder))
+
+
 def repair_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot with unified names and gaps filled from the VIN prefix, written as a table."""
     return _stored(repair.repair_staging(_staging(spark, folder)), "repaired")
@@ -417,6 +429,11 @@ def extract_vs_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return extracts.extract_vs_snapshot_diff(latest, _staging(spark, folder))
 
 
+def audit_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each accepted extract row was true on its extract date."""
+    return audit.audit_extracts(read_extract_lines(spark, folder), vehicle_history(spark, folder))
+
+
 # the change feed as streams ------------------------------------------------------
 
 def _run(query) -> None:
