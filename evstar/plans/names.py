@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evstar.plans.repair import with_normal_names
 from evstar.plans.updates import snapshot_vehicles
+from evstar.session import ensure_checkpoint_dir
 
 
 def one_apart(names: DataFrame) -> DataFrame:
@@ -39,13 +40,17 @@ def misspelt_names(staging: DataFrame) -> DataFrame:
     prefixes listed with both names, which speaks for a misspelling.  Models are compared and
     counted within their make.
     """
-    listed = with_normal_names(snapshot_vehicles(staging)).where("make IS NOT NULL").groupBy("make", "model", "vin").agg(
-        F.count("*").alias("n"))
+    # vehicles are counted by their exact spellings first, which leaves few texts to normalize
+    spelt = (snapshot_vehicles(staging).where("make IS NOT NULL").groupBy("make", "model", "vin")
+             .agg(F.count("*").alias("n")))
+    listed = with_normal_names(spelt, ["make", "model"]).where("make IS NOT NULL")
     makes = listed.select(F.lit("make").alias("kind"), F.lit(None).cast("string").alias("make_name"),
                           F.col("make").alias("name"), "vin", "n")
     models = listed.where("model IS NOT NULL").select(
         F.lit("model").alias("kind"), F.col("make").alias("make_name"), F.col("model").alias("name"), "vin", "n")
-    by_vin = (makes.unionByName(models).groupBy("kind", "make_name", "name", "vin").agg(F.sum("n").alias("n")))
+    ensure_checkpoint_dir(staging.sparkSession)
+    by_vin = (makes.unionByName(models).groupBy("kind", "make_name", "name", "vin").agg(F.sum("n").alias("n"))
+              .checkpoint())
     names = by_vin.groupBy("kind", "make_name", "name").agg(F.sum("n").alias("vehicles"))
     pairs = one_apart(names.drop("vehicles"))
 

@@ -7,6 +7,8 @@ of one kind, so most of what is missing can be read from their other rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,13 @@ from evstar.schema import REGISTRATION_NAMES
 REPAIRED = ["make", "model", "electricvehicletype"]
 
 
-def with_normal_names(staging: DataFrame) -> DataFrame:
-    """The snapshot with one spelling per make, model and vehicle type; blank names are null."""
+def with_normal_names(staging: DataFrame, columns: Sequence[str] = REPAIRED) -> DataFrame:
+    """``staging`` with one spelling per make, model and vehicle type; blank names are null."""
     def normal(name):
         text = normalize_make(F.col(name))
         return F.when(text != "", text)
 
-    return staging.withColumns({c: normal(c) for c in REPAIRED})
+    return staging.withColumns({c: normal(c) for c in columns})
 
 
 def usual_names(vehicles: DataFrame) -> DataFrame:
