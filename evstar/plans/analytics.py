@@ -113,8 +113,10 @@ def geography_rollup(fact: DataFrame) -> DataFrame:
     ``level`` tells a rolled-up NULL from a NULL in the data.
     """
     per_city = fact.groupBy("state", "county", "city").agg(_n().alias("n"))
-    rolled = per_city.rollup("state", "county", "city").agg(
-        F.sum("n").cast("long").alias("vehicles"), F.grouping_id().alias("gid"))
+    # a count of nothing, so that an empty fact has its grand total
+    nothing = fact.sparkSession.createDataFrame([(None, None, None, 0)], per_city.schema)
+    rolled = per_city.unionByName(nothing).rollup("state", "county", "city").agg(
+        F.sum("n").cast("long").alias("vehicles"), F.grouping_id().alias("gid")).where("vehicles > 0 OR gid = 7")
     level = (F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2)
              .when(F.col("gid") == 3, 1).otherwise(0))
     return rolled.select(level.cast("int").alias("level"), "state", "county", "city", "vehicles")

@@ -139,14 +139,20 @@ def quarantine_extract_lines(lines: DataFrame) -> DataFrame:
 
 
 def header_mapping_report(lines: DataFrame) -> DataFrame:
-    """Per file: header width, mapped and unmapped headers, missing required ones, data lines."""
-    headers = file_headers(lines)
-    data_lines = (lines.where((F.col("line_no") > 1) & (clean_line("line") != ""))
-                  .groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines")))
-    return (headers.join(data_lines, "file_name", "left")
-            .select("file_name", "landed_at", "n_columns", "mapped", "unmapped_headers",
-                    "missing_required", "accepted",
-                    F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines")))
+    """Per file: header width, mapped and unmapped headers, missing required ones, data lines.
+
+    A file whose first line has not arrived is listed without headers.
+    """
+    files = lines.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count_if((F.col("line_no") > 1) & (clean_line("line") != "")).alias("data_lines"))
+    none = F.array().cast("array<string>")
+    required = F.array_sort(F.array(*[F.lit(r) for r in REQUIRED_HEADERS]))
+    absent = {"n_columns": F.lit(0), "mapped": F.lit(0), "unmapped_headers": none, "missing_required": required,
+              "accepted": F.lit(False)}
+    return (files.join(file_headers(lines).drop("landed_at"), "file_name", "left")
+            .select("file_name", "landed_at", *[F.coalesce(c, value).alias(c) for c, value in absent.items()],
+                    "data_lines"))
 
 
 def extract_date(file_name: Column) -> Column:

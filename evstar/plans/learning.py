@@ -135,9 +135,15 @@ def fit_eligibility(train: DataFrame, seed: int = 7) -> PipelineModel:
 
 
 def predict_cafv_eligibility(staging: DataFrame) -> DataFrame:
-    """Per vehicle without an eligibility phrase: dolvehicleid and predicted_eligibility."""
+    """Per vehicle without an eligibility phrase: dolvehicleid and predicted_eligibility.
+
+    Without any known phrase there is nothing to learn from, and no rows.
+    """
     vehicles = eligibility_vehicles(staging)
-    model = fit_eligibility(vehicles.where(F.col("cafv_eligibility").isNotNull()))
+    known = vehicles.where(F.col("cafv_eligibility").isNotNull())
+    if known.isEmpty():
+        return staging.sparkSession.createDataFrame([], "dolvehicleid bigint, predicted_eligibility string")
+    model = fit_eligibility(known)
     missing = vehicles.where(F.col("cafv_eligibility").isNull())
     return model.transform(missing).select("dolvehicleid", "predicted_eligibility")
 

@@ -86,9 +86,8 @@ def approx_top_vin_prefixes(staging: DataFrame, report_share: float = 0.0075) ->
     (zero count error).  With the default share every prefix holding 1% of
     the rows is listed and none below 0.5%.
     """
-    with_vin = staging.where(F.col("vin").isNotNull())
-    total = with_vin.select(_n()).scalar()
-    per = with_vin.groupBy("vin").agg(_n().alias("est_rows"))
+    per = staging.where(F.col("vin").isNotNull()).groupBy("vin").agg(_n().alias("est_rows"))
+    total = per.select(F.sum("est_rows")).scalar()  # from the same counts, so the scan is not repeated
     return per.where(F.col("est_rows") >= total * report_share)
 
 
@@ -120,11 +119,13 @@ def column_profile(staging: DataFrame) -> DataFrame:
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
         F.count("value").alias("distinct_count"))
-    names = F.array(*[F.lit(c) for c in cols])
-    kinds = F.array(*[F.lit(staging.schema[c].dataType.simpleString()) for c in cols])
-    return per.select(F.element_at(names, F.col("position")).alias("column_name"), "position",
-                      F.element_at(kinds, F.col("position")).alias("data_type"),
-                      "row_count", "null_count", "distinct_count")
+    known = staging.sparkSession.createDataFrame(
+        [(c, i + 1, staging.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],
+        "column_name string, position int, data_type string")
+    # a table without rows still has columns
+    return known.join(per, "position", "left").select(
+        "column_name", "position", "data_type",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_count", "distinct_count")])
 
 
 def dropped_rows_report(staging: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str,
     """Smallest and largest value of ``column``, read with one pushed-down query."""
     q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, q, properties=properties or {}).first()
-    return int(row["lo"] or 0), int(row["hi"] or 0)
+    return int(row[0] or 0), int(row[1] or 0)  # by place, as databases fold the names' case
 
 
 def jdbc_read(spark: SparkSession, url: str, table: str, column: str = "vehicle_id",
