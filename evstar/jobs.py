@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evstar.plans import (analytics, audit, extracts, history, incremental, learning, names, repair, spans,
-                          staging_reports, updates)
+from evstar.plans import (analytics, audit, extracts, forecast, history, incremental, learning, names, repair, siting,
+                          spans, staging_reports, updates)
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
 from evstar.operators.topk import order_by
@@ -363,6 +363,11 @@ def registered_vehicles_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return history.registered_vehicles_by_day(_staging(spark, folder), read_updates(spark, folder))
 
 
+def forecast_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered vehicles per county expected on each of the 30 days after the change feed."""
+    return forecast.forecast_registrations(registered_vehicles_by_day(spark, folder))
+
+
 def feed_refresh(spark: SparkSession, folder: str, load_date: LoadDate = None) -> DataFrame:
     """How the five reports change when the warehouse takes in the change feed."""
     store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
@@ -491,6 +496,11 @@ def location_clusters(spark: SparkSession, folder: str, k: int = 12) -> DataFram
     return learning.location_clusters(points, k)
 
 
+def plan_charging_sites(spark: SparkSession, folder: str, radius_km: float = 5.0, sites: int = 20) -> DataFrame:
+    """Charging sites chosen one by one, each where it serves the most vehicles not yet served."""
+    return siting.plan_charging_sites(staging_reports.vehicle_location_points(_staging(spark, folder)), radius_km, sites)
+
+
 # table lifecycle and single operators ------------------------------------------------
 
 def staging_append(spark: SparkSession, folder: str) -> DataFrame:

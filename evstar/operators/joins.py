@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension at or below this many rows is shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# A dimension at or below this many rows is shipped to every task.  Its texts are held to about
+# 250 characters a row by the warehouse's length rules, so that is 50 MB at most.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(dim: DataFrame, rows: int | None = None,

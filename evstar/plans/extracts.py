@@ -23,8 +23,8 @@ from evstar.functions import clean_line, missing_to_null, split_csv_fields
 from evstar.operators.joins import broadcast_if_small
 from evstar.schema import REQUIRED_HEADERS, SOURCE_HEADERS, STAGING_COLUMNS, STAGING_NAMES
 
-# Files whose header table is shipped to every task at or below this count; a header row
-# holds about twenty short strings, so the broadcast stays within tens of megabytes.
+# Files whose header table is shipped to every task at or below this count; only the file's name
+# and twenty numbers of each are sent, some 15 MB.
 MAX_BROADCAST_FILES = 50_000
 
 _FIELDS = "__fields"
@@ -65,7 +65,8 @@ def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     inside the filter for every column it reads.
     """
     n_files = headers.count()
-    h = broadcast_if_small(headers.drop("landed_at"), n_files, MAX_BROADCAST_FILES)
+    places = headers.select("file_name", "accepted", "n_columns", *[_idx(n) for n in STAGING_NAMES])
+    h = broadcast_if_small(places, n_files, MAX_BROADCAST_FILES)
     data = lines.where(F.col("line_no") > 1).withColumn(_FIELDS, split_csv_fields(F.col("__clean")))
     # a file whose first line has not arrived has no header; its lines stay, to be quarantined
     return data.join(h, "file_name", "left")
