@@ -31,6 +31,19 @@ comments consent cookie cookies disqus footer gdpr masthead menu modal nav navba
 notification outbrain pagination popup promo promoted promotion recommended related replies share sharing sidebar
 signup social sponsor sponsored subscribe taboola toolbar widget""".split())
 
+#: Words that make a class name tell of a page's state, as in "has-sidebar" or "comments-open".
+STATE_WORDS = frozenset("closed count disabled enabled free has is no not off on open with without".split())
+
+#: Start tags that end an open element of the same row, each with the elements that bound the search.
+_ENDS = {tag: (ended, bounds) for tags, ended, bounds in (
+    ("li", {"li"}, {"ul", "ol", "menu"}), ("dt dd", {"dt", "dd"}, {"dl"}), ("td th", {"td", "th"}, {"tr", "table"}),
+    ("tr", {"tr"}, {"table"}), ("thead tbody tfoot", {"thead", "tbody", "tfoot"}, {"table"}),
+    ("option", {"option"}, {"select", "datalist"})) for tag in tags.split()}
+#: Block-level tags inside which a paragraph stays open.
+_ENDS_NO_PARAGRAPH = frozenset("body caption dd dt head legend li option summary tbody td tfoot th thead title tr".split())
+#: Elements that a paragraph outside of them is not ended from.
+_PARAGRAPH_BOUNDS = frozenset("button caption object td th".split())
+
 #: The most frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""the of and to a in is it you that he was for on are with as his they be at this have from or
 by not but what all were we when your can there an which their if will
@@ -60,7 +73,11 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks; unclosed elements end with the first ancestor that closes."""
+    """Collects a page's blocks.
+
+    Elements whose end tags may be left out end where the next one starts; other unclosed
+    elements end with the first ancestor that closes.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -78,18 +95,36 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, tag, self.link_chars, skipped, article))
         self.parts, self.link_chars = [], 0
 
+    def end_from(self, i: int) -> None:
+        """Ends the open element at ``i`` and all inside it."""
+        self.links -= sum(t == "a" for t, _, _ in self.open[i:])
+        del self.open[i:]
+
+    def end_implied(self, ended: set[str] | frozenset[str], bounds: set[str] | frozenset[str]) -> None:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in ended:
+                self.end_from(i)
+                return
+            if self.open[i][0] in bounds:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
+            if tag not in _ENDS_NO_PARAGRAPH:
+                self.end_implied({"p"}, _PARAGRAPH_BOUNDS)
+            if tag in _ENDS:
+                self.end_implied(*_ENDS[tag])
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
         _, skipped, article = self.open[-1] if self.open else ("", False, False)
         given = dict(attrs)
-        names = _NAME.findall(f"{given.get('class') or ''} {given.get('id') or ''}".lower())
+        names = [_NAME.findall(n) for n in f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()]
+        named = any(STATE_WORDS.isdisjoint(words) and not SKIPPED_NAMES.isdisjoint(words) for words in names)
         skipped = (skipped or tag in SKIPPED_TAGS or (given.get("role") or "").lower() in SKIPPED_ROLES
-                   or tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(names)
+                   or tag not in ("html", "body", "article", "main") and named
                    or tag == "header" and not article or "hidden" in given)
         self.open.append((tag, skipped, article or tag in ("article", "main")))
         self.links += tag == "a"
@@ -99,8 +134,7 @@ class _Blocks(HTMLParser):
             self.flush()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, _, _ in self.open[i:])
-                del self.open[i:]
+                self.end_from(i)
                 break
 
     def handle_data(self, data: str) -> None:
@@ -117,11 +151,17 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-def first_pass(block: Block) -> bool | None:
+def stop_share(text: str) -> float:
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def first_pass(block: Block, known_language: bool = True) -> bool | None:
     """Main text or not; None if the block is too short to tell.
 
-    Running text shows by its length and stop words.  Text that the page declares as
-    an article needs no stop words, and may hold many links outside of lists.
+    Running text shows by its length and stop words, in a language without known ones by its
+    length alone.  Text that the page declares as an article needs no stop words, and may
+    hold many links outside of lists.
     """
     if block.link_chars > LINKED * len(block.text) and (block.tag == "li" or not block.in_article):
         return False
@@ -129,11 +169,9 @@ def first_pass(block: Block) -> bool | None:
         return None
     if block.in_article:
         return True
-    words = _WORD.findall(block.text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-    if share >= STOP_SHARE:
+    if known_language and stop_share(block.text) >= STOP_SHARE:
         return True
-    return False if len(block.text) >= LONG_CHARS else None
+    return not known_language if len(block.text) >= LONG_CHARS else None
 
 
 def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
@@ -166,7 +204,8 @@ def main_text(html: str | None) -> str:
     these is decided, they are main text if the rest of the page has none.
     """
     blocks = [b for b in page_blocks(html) if not b.skipped]
-    labels = [first_pass(b) for b in blocks]
+    known = any(b.in_article or stop_share(b.text) >= STOP_SHARE for b in blocks if len(b.text) >= SHORT_CHARS)
+    labels = [first_pass(b, known) for b in blocks]
     keep, found = [False] * len(blocks), True in labels
     for in_article in (True, False):
         own = [i for i, b in enumerate(blocks) if b.in_article == in_article]
