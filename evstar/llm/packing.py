@@ -8,8 +8,8 @@ combinations that complete, without knowing what comes next.
 Every task packs the documents of its own partition while it reads them, so
 nothing is shuffled and memory holds only the windows that are still open.
 Documents longer than a window first fill whole windows; their rest is
-placed.  When a task's input ends, its open windows fill each other up,
-cutting documents where a window is full, and the last one is cut into
+placed.  When too many windows are open, or a task's input ends, they fill each
+other up, cutting documents where a window is full.  The last one is cut into
 windows of power-of-two lengths, which training code needs not pad.
 """
 
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from evstar.llm.tokens import encoder
 
 WINDOW = 1024
+#: Open windows that a task holds at most, 16 MB of ids.
+MOST_OPEN = 4096
 #: The id that ends every document.
 END_ID = 0
 
@@ -72,8 +74,8 @@ class LevelPacker:
         self.open[level + size].append(pieces)
         return None
 
-    def close(self) -> Iterator[list[Piece]]:
-        """The open windows, completed from each other; only the last ones are short."""
+    def complete(self) -> Iterator[list[Piece]]:
+        """Completes the open windows from each other; one at most stays open."""
         rest = [(level, pieces) for level in range(self.window, 0, -1) for pieces in self.open[level]]
         self.__init__(self.window)
         while len(rest) > 1:
@@ -94,6 +96,13 @@ class LevelPacker:
                 break
             yield pieces
         for level, pieces in rest:
+            self.counts[level] += 1
+            self.open[level].append(pieces)
+
+    def close(self) -> Iterator[list[Piece]]:
+        """All open windows; only the last ones are short."""
+        yield from self.complete()
+        for level, pieces in [(level, pieces) for level in range(self.window) for pieces in self.open[level]]:
             while level:
                 size = 1 << (level.bit_length() - 1)
                 level -= size
@@ -115,7 +124,8 @@ def cut(piece: Piece, size: int) -> tuple[Piece, Piece | None]:
     return (doc_id, start, ids[:4 * size], total), (doc_id, start + size, ids[4 * size:], total)
 
 
-def pack_stream(documents: Iterator[tuple[int, bytes]], window: int = WINDOW) -> Iterator[list[Piece]]:
+def pack_stream(documents: Iterator[tuple[int, bytes]], window: int = WINDOW,
+                most_open: int = MOST_OPEN) -> Iterator[list[Piece]]:
     """Windows of pieces from (doc_id, ids) pairs; every id lies in exactly one piece."""
     packer = LevelPacker(window)
     for doc_id, ids in documents:
@@ -126,6 +136,8 @@ def pack_stream(documents: Iterator[tuple[int, bytes]], window: int = WINDOW) ->
             yield [full]
         if piece and (done := packer.place(piece)):
             yield done
+        if packer.counts.sum() > most_open:
+            yield from packer.complete()
     yield from packer.close()
 
 

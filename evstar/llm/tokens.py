@@ -31,11 +31,13 @@ class TokenEncoder:
     library's ids; none are added, and special tokens that a text spells
     out get their own ids.  Merging is left to ``tiktoken``, which
     takes a third of the time; ids in such a vocabulary follow the merge order.
+    Texts whose runs of blanks are too long for it are left to ``tokenizers``.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
+        self._path = path
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         symbols, special = _byte_symbols(), {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -46,7 +48,13 @@ class TokenEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as bytes; a null text has none."""
-        return array("I", self._encode(text or "", allowed_special="all")).tobytes()
+        try:
+            ids = self._encode(text or "", allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            ids = Tokenizer.from_file(self._path).encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=2)

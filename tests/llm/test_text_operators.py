@@ -113,14 +113,24 @@ def test_some_table_joins_every_pair_within_the_radius():
         assert any(not m & (1 << a | 1 << b) for m in masks)
 
 
-@pytest.mark.parametrize("text", ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n x", "<|endoftext", "  <|endoftext|>"])
-def test_special_tokens_in_texts_keep_their_ids(text):
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n x", "<|endoftext", "  <|endoftext|>",
+                                  "a" + " " * 1_000_000 + "b <|endoftext|>"])
+def test_special_tokens_and_long_blanks_keep_their_ids(text):
     from tokenizers import Tokenizer
 
     ids = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids
     assert np.frombuffer(TokenEncoder(tokenizer_file()).encode(text), "<u4").tolist() == ids
 
 
+def test_many_documents_that_fit_no_two_to_a_window():
+    made = ((i, np.full(600, i, dtype="<u4").tobytes()) for i in range(500))
+    windows = list(packing.pack_stream(made, most_open=20))
+    assert [sum(len(p[2]) // 4 for p in w) for w in windows[:250]] == [1024] * 250
+    pieces = sorted((p for w in windows for p in w), key=lambda p: p[:2])
+    assert [p[0] for p in pieces for _ in range(len(p[2]) // 4)] == [i for i in range(500) for _ in range(600)]
+    assert all(np.frombuffer(p[2], "<u4").tolist() == [p[0]] * (len(p[2]) // 4) for p in pieces)
+
+
 def test_packing_keeps_every_token_once(docs, rows, empty):
     from tokenizers import Tokenizer
 
@@ -176,6 +186,14 @@ def test_conversations_read_back_exactly(spark):
     ("<div><h1>News</h1><p>" + "This is the text of the page and it goes on. " * 4 + "</p></div>"
      "<article><h3><a>Other story</a></h3><p>Read more.</p></article>",
      "News\n" + ("This is the text of the page and it goes on. " * 4).strip()),
+    ("<div class='post comments-open'><article><p>Kept.</p></article></div>", "Kept."),
+    ("<body><div class='has-sidebar'><article><p>Kept.</div>", "Kept."),
+    ("<article><p class='notice'>Note.<p>First.<ul><li class='ad'>Buy<li>Item</ul><p>Last.</article>",
+     "First.\nItem\nLast."),
+    ("<article><table><tr><td class='promo'>Buy<td><p>Cell<tr><td>Next</table></article>", "Cell\nNext"),
+    ("<ul><li><a href='/'>Главная</a></ul><h1>Новости</h1><div>" + "Сегодня в городе открылась новая большая школа. " * 4
+     + "</div><ul><li><a href='/'>Контакты</a></ul>",
+     "Новости\n" + ("Сегодня в городе открылась новая большая школа. " * 4).strip()),
 ])
 def test_main_text(html, text):
     assert extraction.main_text(html) == text
