@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from evstar.functions import clean_line, missing_to_null, split_csv_fields
 from evstar.operators.joins import broadcast_if_small
 from evstar.schema import REQUIRED_HEADERS, SOURCE_HEADERS, STAGING_COLUMNS, STAGING_NAMES
+from evstar.session import ensure_checkpoint_dir
 
 # Files whose header table is shipped to every task at or below this count; only the file's name
 # and twenty numbers of each are sent, some 15 MB.
@@ -56,27 +57,29 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines (line_no > 1), their fields split once, joined to their file's header row.
+def _with_headers(lines: DataFrame) -> DataFrame:
+    """Non-blank lines, their fields split once, joined to their file's header places.
 
+    The places are stored first, so that counting and joining them reads no lines again.
     The fields are split below the join on purpose: a later filter on a
     value parsed from them refers to both sides of the join, so the
     optimizer cannot push it under the split and evaluate the split again
     inside the filter for every column it reads.
     """
-    n_files = headers.count()
-    places = headers.select("file_name", "accepted", "n_columns", *[_idx(n) for n in STAGING_NAMES])
-    h = broadcast_if_small(places, n_files, MAX_BROADCAST_FILES)
-    data = lines.where(F.col("line_no") > 1).withColumn(_FIELDS, split_csv_fields(F.col("__clean")))
+    ensure_checkpoint_dir(lines.sparkSession)
+    places = file_headers(lines).select(
+        "file_name", "accepted", "n_columns", *[_idx(n) for n in STAGING_NAMES]).checkpoint()
+    places = broadcast_if_small(places, max_rows=MAX_BROADCAST_FILES)
+    text = lines.withColumn("__clean", clean_line("line")).where(F.col("__clean") != "")
     # a file whose first line has not arrived has no header; its lines stay, to be quarantined
-    return data.join(h, "file_name", "left")
+    # and header lines have no fields; missing tokens are judged here once, not in each column's code
+    fields = F.when(F.col("line_no") > 1, F.transform(split_csv_fields(F.col("__clean")), missing_to_null))
+    return text.withColumn(_FIELDS, fields).join(places, "file_name", "left")
 
 
 def _field(name: str) -> Column:
     """The text of staging column ``name`` in the current line, NULL when absent or a missing token."""
-    i = F.col(_idx(name))
-    raw = F.when((i > 0) & (i <= F.size(_FIELDS)), F.element_at(_FIELDS, F.greatest(i, F.lit(1))))
-    return missing_to_null(raw)
+    return F.get(_FIELDS, F.col(_idx(name)) - 1)
 
 
 def _number(text: Column, dtype: T.DataType) -> Column:
@@ -94,10 +97,8 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     Header lines of accepted files carry ``kind = 'header'``; data lines
     ``kind = 'data'``.
     """
-    headers = file_headers(lines)
-    cleaned = clean_line("line")
-    text = lines.withColumn("__clean", cleaned).where(F.col("__clean") != "")
-    data = _with_headers(text, headers)
+    data = _with_headers(lines)
+    header = F.col("line_no") == 1
     values = []
     bad = F.lit(False)
     for name, dtype in STAGING_COLUMNS:
@@ -109,16 +110,12 @@ def classified_lines(lines: DataFrame) -> DataFrame:
             bad = bad | (t.isNotNull() & v.isNull())
             values.append(v.alias(name))
     reason = (F.when(~F.coalesce("accepted", F.lit(False)), F.lit("missing_header"))
+              .when(header, F.lit(None).cast("string"))
               .when(F.size(_FIELDS) > F.col("n_columns"), F.lit("too_many_fields"))
               .when(bad, F.lit("bad_number")))
-    parsed = data.select("file_name", "line_no", "line", "landed_at", F.lit("data").alias("kind"),
-                         reason.alias("reason"), *values)
-    header_rows = (text.where(F.col("line_no") == 1)
-                   .join(headers.select("file_name", "accepted"), "file_name")
-                   .select("file_name", "line_no", "line", "landed_at", F.lit("header").alias("kind"),
-                           F.when(~F.col("accepted"), F.lit("missing_header")).alias("reason"),
-                           *[F.lit(None).cast(t).alias(n) for n, t in STAGING_COLUMNS]))
-    return parsed.unionByName(header_rows)
+    return data.select("file_name", "line_no", "line", "landed_at",
+                       F.when(header, F.lit("header")).otherwise(F.lit("data")).alias("kind"),
+                       reason.alias("reason"), *values)
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:
