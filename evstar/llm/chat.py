@@ -39,7 +39,9 @@ class ChatTemplate:
     def escape(self, text: str) -> str:
         """``text`` with a backslash before each backslash and each start of a control string."""
         marks = [m.strip() for m in (self.opening, self.after_role, self.closing)]
-        return re.sub("|".join(map(re.escape, ["\\", *marks])), lambda m: "\\" + m[0], text)
+        # marks are looked for ahead, so that overlapping ones are all found
+        starts = "|".join(map(re.escape, marks))
+        return re.sub(rf"\\|(?={starts})", lambda m: "\\" + m[0], text)
 
     def unescape(self, text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)

@@ -176,6 +176,14 @@ def test_conversations_read_back_exactly(spark):
     assert chat.read_back(chat.format_conversations(turns.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("text, escaped", [
+    ("#### Assistant: ok", r"\#\### Assistant\: ok"), ("</turn></turn>", r"\</turn>\</turn>"), (r"\###", r"\\\###"),
+    ("## no mark", "## no mark")])
+def test_every_mark_in_a_text_is_escaped(text, escaped):
+    """The texts are made up to look like the template's marks."""
+    assert chat.TEMPLATE.escape(text) == escaped and chat.TEMPLATE.unescape(escaped) == text
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<nav><a>Home</a></nav>", ""),
     ("<nav>Menu</nav><article><h1>Title</h1><p>One &amp;\n two<br>three</p><div class='comments'>me too</div>"
