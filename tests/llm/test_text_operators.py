@@ -270,11 +270,8 @@ def test_segmentations_are_distinct_and_decode_to_the_text(docs, rows):
 
 def test_first_segmentation_follows_the_weights():
     pieces = segmentation.PieceLattice(tokenizer_file("piece_bpe_32k.model"))
-    ids = np.array(pieces.model.encode("station thing"), dtype=np.int64)
-    draw = np.random.default_rng(3)
     seen: dict[tuple, list[float]] = {}
-    for _ in range(4000):
-        path, log_prob, _ = pieces.top_k(ids, 1, draw)[0]
+    for [(path, log_prob, _)] in pieces.top_k(["station thing"] * 4000, np.arange(4000, dtype=np.uint64), 1):
         seen.setdefault(tuple(path), []).append(np.exp(log_prob))
     assert all(abs(len(p) / 4000 - p[0]) < 0.04 for p in seen.values())
 
@@ -295,7 +292,7 @@ def test_all_segmentations_into_pieces_can_be_drawn(text):
                 if (name := "".join(map(str, atoms[at:to]))) in pieces.pieces for p in paths(to)]
 
     expected = paths(0)
-    found = pieces.top_k(ids, len(expected) + 5, np.random.default_rng(1))
+    found, = pieces.top_k([text], np.ones(1, dtype=np.uint64), len(expected) + 5)
     assert len(found) == len(expected) and {tuple(p.tolist()) for p, *_ in found} == set(expected)
     assert sum(np.exp(log_prob) for _, log_prob, _ in found) == pytest.approx(1)
     weights = {p: sum(pieces.weight[i] for i in p) for p in expected}
