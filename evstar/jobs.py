@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evstar.plans import (analytics, audit, extracts, forecast, history, incremental, learning, names, repair, siting,
-                          spans, staging_reports, updates)
+from evstar.plans import (analytics, audit, extracts, forecast, history, incremental, learning, names, nearby, repair,
+                          siting, spans, staging_reports, updates)
 from evstar.plans import load as load_plans
 from evstar.plans import reports as report_plans
 from evstar.operators.topk import order_by
@@ -501,6 +501,11 @@ def plan_charging_sites(spark: SparkSession, folder: str, radius_km: float = 5.0
     return siting.plan_charging_sites(staging_reports.vehicle_location_points(_staging(spark, folder)), radius_km, sites)
 
 
+def vehicles_nearby(spark: SparkSession, folder: str, radius_km: float = 5.0) -> DataFrame:
+    """Every vehicle with its location and the number of other vehicles within the radius."""
+    return nearby.vehicles_nearby(staging_reports.vehicle_location_points(_staging(spark, folder)), radius_km)
+
+
 # table lifecycle and single operators ------------------------------------------------
 
 def staging_append(spark: SparkSession, folder: str) -> DataFrame:
