@@ -268,6 +268,26 @@ def test_segmentations_are_distinct_and_decode_to_the_text(docs, rows):
     assert found["inclusion"].between(0, 1).all()
 
 
+@pytest.mark.parametrize("texts", [[""], ["", ""], ["\uff41"], ["", "\U0001f9ff\uff41b", ""], ["a" * 5000], ["a"]])
+def test_segmentations_of_batches_without_known_words(texts):
+    pieces = segmentation.PieceLattice(tokenizer_file("piece_bpe_32k.model"))
+    found = pieces.top_k(texts, np.arange(len(texts), dtype=np.uint64), 3)
+    assert [{pieces.model.decode(ids.tolist()) for ids, *_ in paths} for paths in found] == [{t} for t in texts]
+    assert all(len(paths) == 1 and paths[0][1:] == (0, 1) for t, paths in zip(texts, found) if not t)
+
+
+def test_segmentations_depend_on_text_and_seed_alone():
+    pieces = segmentation.PieceLattice(tokenizer_file("piece_bpe_32k.model"))
+    drawn = lambda texts, seeds: [[tuple(ids.tolist()) for ids, *_ in paths] for paths in
+                                  pieces.top_k(texts, np.array(seeds, dtype=np.uint64), 3)]
+    alone = drawn(["one walking station"], [9])
+    assert drawn(["other words", "one walking station", ""], [4, 9, 9])[1] == alone[0]
+
+
+def test_segmentations_of_no_rows(empty):
+    assert segmentation.sample_segmentations(empty, tokenizer_file("piece_bpe_32k.model")).count() == 0
+
+
 def test_first_segmentation_follows_the_weights():
     pieces = segmentation.PieceLattice(tokenizer_file("piece_bpe_32k.model"))
     seen: dict[tuple, list[float]] = {}
