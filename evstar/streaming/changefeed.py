@@ -34,11 +34,14 @@ VERSION = ["changed_at", "received_at", "update_id"]
 
 def read_feed(spark: SparkSession, folder: str, pattern: str = FEED_PATTERN,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change files of ``folder`` matching ``pattern`` as a stream, typed like the feed."""
-    reader = spark.readStream.schema(UPDATES_SCHEMA).option("pathGlobFilter", pattern)
+    """The change files of ``folder`` matching ``pattern`` as a stream, typed like the feed.
+
+    What matches may be a file or a folder of files, as Spark writes a table.
+    """
+    reader = spark.readStream.schema(UPDATES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _started(writer, available_now: bool, path: str | None = None) -> StreamingQuery:

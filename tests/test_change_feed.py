@@ -179,6 +179,21 @@ def test_daily_counts_hold_all_valid_timely_messages(spark, table_dir):
     assert all(r["window_end"] - r["window_start"] == dt.timedelta(days=1) for r in found)
 
 
+@pytest.fixture(scope="module")
+def parted(spark, data_root, tmp_path_factory) -> str:
+    """Tables stored as folders of several files."""
+    folder = tmp_path_factory.mktemp("parted")
+    for name in ("stagingev", "stagingev_updates"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_ingest_of_a_folder_of_files(spark, parted):
+    ingested = jobs.stream_ingest_updates(spark, parted)
+    raw = spark.read.parquet(f"{parted}/stagingev_updates.parquet").distinct()
+    assert rows_of(ingested) == rows_of(raw.select(*ingested.columns))
+
+
 def test_daily_counts_in_many_batches_and_after_a_restart(spark, table_dir, tmp_path):
     feed = spark.read.parquet(f"{table_dir}/stagingev_updates.parquet")
     ordered = [(r["update_id"],) for r in feed.select("update_id", "received_at").distinct()
