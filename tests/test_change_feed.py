@@ -194,6 +194,11 @@ def test_ingest_of_a_folder_of_files(spark, parted):
     assert rows_of(ingested) == rows_of(raw.select(*ingested.columns))
 
 
+def test_live_counts_of_a_folder_of_files(spark, parted):
+    assert sorted(rows_of(jobs.stream_registration_counts(spark, parted)), key=str) == \
+        _full_counts(jobs.upsert_registrations(spark, parted))
+
+
 def test_daily_counts_in_many_batches_and_after_a_restart(spark, table_dir, tmp_path):
     feed = spark.read.parquet(f"{table_dir}/stagingev_updates.parquet")
     ordered = [(r["update_id"],) for r in feed.select("update_id", "received_at").distinct()
