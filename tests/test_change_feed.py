@@ -199,6 +199,11 @@ def test_live_counts_of_a_folder_of_files(spark, parted):
         _full_counts(jobs.upsert_registrations(spark, parted))
 
 
+def test_daily_counts_of_a_folder_of_files(spark, parted):
+    found = jobs.stream_update_counts_by_day(spark, parted).collect()
+    assert {(r["window_start"], r["op"]): r["updates"] for r in found} == _timely(spark, parted)
+
+
 def test_daily_counts_in_many_batches_and_after_a_restart(spark, table_dir, tmp_path):
     feed = spark.read.parquet(f"{table_dir}/stagingev_updates.parquet")
     ordered = [(r["update_id"],) for r in feed.select("update_id", "received_at").distinct()
