@@ -204,6 +204,10 @@ def test_daily_counts_of_a_folder_of_files(spark, parted):
     assert {(r["window_start"], r["op"]): r["updates"] for r in found} == _timely(spark, parted)
 
 
+def test_registrations_kept_from_a_folder_of_files(spark, parted):
+    assert rows_of(jobs.stream_upsert_registrations(spark, parted)) == rows_of(jobs.upsert_registrations(spark, parted))
+
+
 def test_daily_counts_in_many_batches_and_after_a_restart(spark, table_dir, tmp_path):
     feed = spark.read.parquet(f"{table_dir}/stagingev_updates.parquet")
     ordered = [(r["update_id"],) for r in feed.select("update_id", "received_at").distinct()
