@@ -12,9 +12,9 @@ from math import degrees
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evstar.plans.circles import EARTH_KM
 from evstar.session import scratch_path
 
-EARTH_KM = 6371.0
 #: Grid places per degree.
 PER_DEGREE = 100
 

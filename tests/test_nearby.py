@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from evstar import jobs
+from evstar.plans import circles
 from evstar.plans.nearby import vehicles_nearby
 
 POINTS = "id int, lon double, lat double"
@@ -39,6 +42,19 @@ def test_a_location_of_very_many_vehicles(spark):
     assert vehicles_nearby(rows).select("nearby").distinct().collect() == [(199_999,)]
 
 
+def test_dense_locations_are_dealt_once_per_tile(spark, monkeypatch):
+    """Many different locations at the edge of each other's circles, and a tile that is shared out."""
+    monkeypatch.setattr(circles, "SHARE", 1000)
+    draw = np.random.default_rng(5)
+    lon, lat = -122.25 + draw.choice([0.0, 0.0665], 6000) + draw.normal(0, 0.004, 6000), 47.5 + draw.normal(0, 0.004, 6000)
+    rows = spark.createDataFrame(pd.DataFrame({"id": np.arange(6000), "lon": lon, "lat": lat}))
+    a, b = np.radians(lon), np.radians(lat)
+    h = (np.sin((b[:, None] - b) / 2) ** 2 + np.cos(b[:, None]) * np.cos(b) * np.sin((a[:, None] - a) / 2) ** 2)
+    expected = (2 * 6371 * np.arcsin(np.sqrt(h)) <= 5.0).sum(axis=1) - 1
+    found = vehicles_nearby(rows).orderBy("id").toPandas()
+    assert (found["nearby"].to_numpy() == expected).all()
+
+
 def test_no_points(spark):
     assert vehicles_nearby(spark.createDataFrame([], POINTS)).count() == 0
 
