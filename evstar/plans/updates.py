@@ -77,8 +77,12 @@ def deciding_messages(valid: DataFrame) -> DataFrame:
 
 
 def snapshot_vehicles(staging: DataFrame) -> DataFrame:
-    """The snapshot keyed by vehicle: copies of one dolvehicleid are one row."""
-    return staging.dropDuplicates(["dolvehicleid"]).select(*REGISTRATION_NAMES)
+    """The snapshot keyed by vehicle: copies of one dolvehicleid are one row.
+
+    Few vehicles have copies, so rows are shuffled first; sorting each input split before
+    would hold all of it in memory and drop next to nothing.
+    """
+    return staging.repartition("dolvehicleid").dropDuplicates(["dolvehicleid"]).select(*REGISTRATION_NAMES)
 
 
 def merge_decisions(current: DataFrame, decisions: DataFrame) -> DataFrame:

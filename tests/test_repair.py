@@ -9,6 +9,7 @@ from helpers import rows_of
 
 from evstar import jobs
 from evstar.plans.repair import REPAIRED, repair_staging
+from evstar.plans.updates import snapshot_vehicles
 from evstar.schema import REGISTRATION_NAMES, STAGING_NAMES, STAGING_SCHEMA
 from evstar.sources.tables import read_staging
 
@@ -54,3 +55,8 @@ def test_repair_equals_a_plain_vote_and_is_stable(spark, table_dir):
     assert {r["dolvehicleid"]: tuple(r) for r in repaired.collect()} == expected
     again = repair_staging(repaired.select(*STAGING_NAMES))
     assert rows_of(again.drop("filled")) == rows_of(repaired.drop("filled"))
+
+
+def test_input_is_not_sorted_before_it_is_shuffled(spark, table_dir):
+    plan = snapshot_vehicles(jobs._staging(spark, table_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
