@@ -23,8 +23,11 @@ def _n():
 
 
 def vehicles(staging: DataFrame) -> DataFrame:
-    """One row per dolvehicleid (its copies are equal rows)."""
-    return staging.dropDuplicates(["dolvehicleid"])
+    """One row per dolvehicleid (its copies are equal rows).
+
+    Few vehicles have copies, so rows are shuffled before they are compared.
+    """
+    return staging.repartition("dolvehicleid").dropDuplicates(["dolvehicleid"])
 
 
 def msrp_stats_by_model(staging: DataFrame) -> DataFrame:
@@ -100,8 +103,12 @@ def make_name_variants(staging: DataFrame) -> DataFrame:
 
 
 def staging_duplicate_rows(staging: DataFrame) -> DataFrame:
-    """Groups of staging rows equal in all columns (NULL equal to NULL) with their size."""
-    return (staging.groupBy(*staging.columns).agg(_n().alias("copies"))
+    """Groups of staging rows equal in all columns (NULL equal to NULL) with their size.
+
+    Few rows have copies, so counting within each input split before the shuffle would hold
+    nearly all of it in memory.
+    """
+    return (staging.repartition("dolvehicleid").groupBy(*staging.columns).agg(_n().alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -26,3 +26,9 @@ def test_report_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(jobs.report_by_model_year(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema" in plan
     assert "basemsrp" not in plan and "censustract" not in plan
+
+
+def test_copies_are_counted_after_the_shuffle(spark, table_dir):
+    counted = jobs.staging_duplicate_rows(spark, table_dir)
+    before_shuffle = _plan(counted).split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle
