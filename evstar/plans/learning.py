@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evstar.operators.joins import broadcast_if_small
+from evstar.session import ensure_checkpoint_dir
 
 # connected components ------------------------------------------------------------
 
@@ -163,7 +164,9 @@ def eligibility_holdout_accuracy(staging: DataFrame, share: float = 0.2, seed: i
 
 def location_clusters(points: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     """k-means over (lon, lat): per cluster its centre, vehicles and spread in degrees."""
-    located = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    # read several times
+    ensure_checkpoint_dir(points.sparkSession)
+    located = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select("lon", "lat").checkpoint()
     assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(located)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(assembled)
     assigned = model.transform(assembled)

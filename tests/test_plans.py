@@ -32,3 +32,9 @@ def test_copies_are_counted_after_the_shuffle(spark, table_dir):
     counted = jobs.staging_duplicate_rows(spark, table_dir)
     before_shuffle = _plan(counted).split("Exchange")[-1]
     assert "Aggregate" not in before_shuffle
+
+
+def test_a_location_is_matched_once_per_coordinate(spark, table_dir):
+    points = jobs.vehicle_location_points(spark, table_dir).where("lon IS NOT NULL AND lat IS NOT NULL")
+    assert 1 <= _plan(points).count("regexp_extract(") <= 4
+    assert "Aggregate" not in _plan(points).split("Exchange")[-1]
