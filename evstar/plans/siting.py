@@ -1,15 +1,16 @@
 """Places for charging sites, chosen one by one by the vehicles they add.
 
-Possible places form a grid.  Each vehicle counts for the grid places within the radius, which
-lie in a few rows and columns around it, so no vehicle is ever compared with all places.  When
-a site is chosen, only the vehicles that it newly serves are taken off the places around them.
+Possible places form a grid.  In each row of it the places within the radius of a vehicle are
+one run, so a vehicle counts where the run starts and is taken off where it ends, and running
+totals along the rows count the vehicles of every place.  When a site is chosen, only the
+vehicles that it newly serves are taken off the places around them.
 """
 
 from __future__ import annotations
 
-from math import degrees
+from math import degrees, pi, sin
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evstar.plans.circles import EARTH_KM
@@ -17,36 +18,49 @@ from evstar.session import scratch_path
 
 #: Grid places per degree.
 PER_DEGREE = 100
+HALF_TURN = 180 * PER_DEGREE
 
 
-def distance_km(lon: Column, lat: Column, to_lon: Column, to_lat: Column) -> Column:
-    """Great-circle distance between two points in degrees."""
-    across = F.sin(F.radians(to_lat - lat) / 2) ** 2
-    along = F.cos(F.radians(lat)) * F.cos(F.radians(to_lat)) * F.sin(F.radians(to_lon - lon) / 2) ** 2
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), across + along)))
+def _run(y: Column, radius_km: float) -> tuple[Column, Column]:
+    """The first place and the length of the run within the radius of (lon, lat) in grid row ``y``, or nulls.
 
-
-def _place(x: Column, y: Column) -> tuple[Column, Column]:
-    return x / F.lit(PER_DEGREE), y / F.lit(PER_DEGREE)
+    A run may go on beyond longitude 180.
+    """
+    row = y / F.lit(PER_DEGREE)
+    across = F.sin(F.radians(row - F.col("lat")) / 2) ** 2
+    along = ((F.lit(sin(min(radius_km / EARTH_KM, pi) / 2) ** 2) - across)
+             / (F.cos(F.radians("lat")) * F.cos(F.radians(row))))
+    wide = F.degrees(2 * F.asin(F.sqrt(along)))
+    first = F.ceil((F.col("lon") - wide) * PER_DEGREE)
+    length = F.least(F.floor((F.col("lon") + wide) * PER_DEGREE) - first + 1, F.lit(2 * HALF_TURN))
+    # near a pole the circle holds all longitudes
+    return (F.when(along >= 1, 1 - HALF_TURN).when(along >= 0, F.pmod(first + HALF_TURN - 1, F.lit(2 * HALF_TURN))
+                                                   - HALF_TURN + 1).cast("int"),
+            F.when(along >= 1, 2 * HALF_TURN).when(along >= 0, length).cast("int"))
 
 
 def vehicles_by_place(points: DataFrame, radius_km: float) -> DataFrame:
     """(x, y, vehicles): the vehicles of ``points`` (lon, lat, n) within the radius of each grid place."""
     reach = degrees(radius_km / EARTH_KM)
-    half_turn = 180 * PER_DEGREE
-    # near a pole the circle holds all longitudes
-    sine = F.sin(F.lit(radius_km / EARTH_KM)) / F.cos(F.radians(F.least(F.lit(90.0), F.abs("lat") + reach)))
-    wide = F.when(F.abs(sine) < 1, F.degrees(F.asin(sine))).otherwise(180.0)
-    first, last = [F.ceil((F.col("lon") - wide) * PER_DEGREE), F.floor((F.col("lon") + wide) * PER_DEGREE)]
     rows = points.withColumn("y", F.explode(F.sequence(
         F.ceil(F.greatest(F.lit(-90.0), F.col("lat") - reach - 0.01) * PER_DEGREE).cast("int"),
         F.floor(F.least(F.lit(90.0), F.col("lat") + reach + 0.01) * PER_DEGREE).cast("int"))))
-    # no longitude twice
-    places = rows.withColumn("x", F.explode(F.sequence(
-        first.cast("int"), F.least(last, first + 2 * half_turn - 1).cast("int")))).withColumn(
-        "x", F.pmod(F.col("x") + half_turn - 1, F.lit(2 * half_turn)) - half_turn + 1)
-    within = distance_km(F.col("lon"), F.col("lat"), *_place(F.col("x"), F.col("y"))) <= radius_km
-    return places.where(within).groupBy("x", "y").agg(F.sum("n").alias("vehicles"))
+    first, length = _run(F.col("y"), radius_km)
+    runs = (rows.select("y", "n", first.alias("first"), length.alias("length")).where("length > 0")
+            .withColumn("end", F.col("first") + F.col("length")))
+
+    def step(x: Column, n: Column) -> Column:
+        return F.struct(x.cast("int").alias("x"), n.alias("n"))
+
+    n, end, last = F.col("n"), F.col("end"), F.lit(HALF_TURN + 1)
+    steps = F.when(end <= last, F.array(step(F.col("first"), n), step(end, -n))).otherwise(
+        F.array(step(F.col("first"), n), step(last, -n), step(F.lit(1 - HALF_TURN), n), step(end - 2 * HALF_TURN, -n)))
+    changes = (runs.select("y", F.explode(steps).alias("s")).groupBy("y", F.col("s.x").alias("x"))
+               .agg(F.sum("s.n").alias("n")))
+    row = Window.partitionBy("y").orderBy("x")
+    counted = changes.select("y", "x", F.sum("n").over(row).alias("vehicles"), F.lead("x").over(row).alias("next"))
+    return counted.where("vehicles > 0").select(
+        F.explode(F.sequence(F.col("x"), F.col("next") - 1)).alias("x"), "y", "vehicles")
 
 
 def plan_charging_sites(points: DataFrame, radius_km: float = 5.0, sites: int = 20) -> DataFrame:
@@ -65,7 +79,10 @@ def plan_charging_sites(points: DataFrame, radius_km: float = 5.0, sites: int =
     served = spark.read.parquet(f"{base}/served")
 
     def within(x: int, y: int) -> Column:
-        return distance_km(F.col("lon"), F.col("lat"), *_place(F.lit(x), F.lit(y))) <= radius_km
+        first, length = _run(F.lit(y), radius_km)
+        reach = degrees(radius_km / EARTH_KM) + 0.01
+        near = F.col("lat").between(y / PER_DEGREE - reach, y / PER_DEGREE + reach)
+        return near & F.coalesce(F.pmod(F.lit(x) - first, F.lit(2 * HALF_TURN)) < length, F.lit(False))
 
     left, unserved, chosen = served, F.lit(True), []
     while len(chosen) < sites:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from evstar import jobs
+from evstar.plans.siting import vehicles_by_place
 
 JOBS = ["fact_vehicles", "report_top_makes", "report_avg_range_by_make", "make_share_by_county",
         "utility_vehicle_counts", "geography_rollup", "vin_conflicts", "upsert_registrations",
@@ -38,3 +39,12 @@ def test_a_location_is_matched_once_per_coordinate(spark, table_dir):
     points = jobs.vehicle_location_points(spark, table_dir).where("lon IS NOT NULL AND lat IS NOT NULL")
     assert 1 <= _plan(points).count("regexp_extract(") <= 4
     assert "Aggregate" not in _plan(points).split("Exchange")[-1]
+
+
+def test_a_vehicle_makes_two_rows_per_row_of_places(spark):
+    one = spark.createDataFrame([(-122.3, 47.6, 1)], "lon double, lat double, n long")
+    served = vehicles_by_place(one, 5.0)
+    assert served.count() > 90
+    # only the starts and ends of runs are shuffled, not each place
+    plan = _plan(served)
+    assert plan.index("explode(sequence") < plan.index("Window") < plan.index("Exchange")
