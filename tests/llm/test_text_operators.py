@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from evstar.llm import chat, extraction, minhash, packing, quality, repeats, segmentation, sharding, simhash
+from evstar.llm import chat, coordinates, extraction, minhash, packing, quality, repeats, segmentation, sharding, simhash
 from evstar.llm.components import smallest_reachable
 from evstar.llm.tokens import TokenEncoder, tokenizer_file
 
@@ -246,6 +246,25 @@ def test_minhash_classes_match_all_pairs(spark, docs, rows, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_texts_around_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    common = " ".join(word() for _ in range(150))
+    texts = [f"{common} {' '.join(word() for _ in range(60))}" for _ in range(300)]
+    near = [f"{t} {word()}" for t in texts[::10]]
+    rows = [(i, t, None, 1) for i, t in enumerate(texts + near)]
+    compared, confirmed = [], coordinates.confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(coordinates, "confirmed", counted)
+    found = minhash.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i if i < 300 else (i - 300) * 10 for i, *_ in rows}
+    assert 0 < sum(compared) < 3 * len(rows)
+
+
 def test_quality_separates_held_out_texts():
     draw = random.Random(3)
     texts = [" ".join("".join(draw.choices("etaoin", k=5)) + ("" if i % 2 else "###") for _ in range(40))
